@@ -48,8 +48,6 @@ class Settings:
         ("VEN-4000", "7.2"),
         ("VEN-5000", "7.6"),
     )
-    # Largest row count of a reference table that may be broadcast to every task.
-    broadcast_row_limit: int = 2_000_000
     extra: dict = field(default_factory=dict)
 
     @property

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and null-safe key joins."""
+"""Join helpers."""
 
 from __future__ import annotations
 
@@ -8,17 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap. Larger
-    inputs are returned unchanged and Spark plans a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL equals NULL; output keeps one copy of each key."""
     tagged = right.select([F.col(k).alias(f"__r_{k}") for k in keys] + [c for c in right.columns if c not in keys])

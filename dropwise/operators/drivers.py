@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.functions.joins import null_safe_join
+from dropwise.operators import vendors as vendors_sql
 
 ROLLUP_MAX = ("net_volume", "hub", "order_placed_date", "customer_id", "new_vendor_id", "weight_bucket", "distance_category", "zip_code")
 MATCH_COLUMNS = (
@@ -261,3 +262,65 @@ def driver_load_report(handoff: DataFrame, prepared_fleet: DataFrame) -> DataFra
         "capacity",
         (F.col("assigned_volume") > F.col("capacity")).alias("over_capacity"),
     )
+
+
+# Reference SQL (DuckDB) of driver loading. It matches drivers by scanning every
+# candidate, an independent check of the interval join above.
+DRIVER_CTES = f"""{vendors_sql.VENDOR_CTES},
+roll AS (SELECT order_number, max(net_volume) AS net_volume, max(hub) AS hub, max(order_placed_date) AS order_placed_date,
+                max(a.customer_id) AS customer_id, max(new_vendor_id) AS new_vendor_id, max(weight_bucket) AS weight_bucket,
+                max(distance_category) AS distance_category, max(c.zip_code) AS zip_code
+         FROM alloc a LEFT JOIN customers c ON a.customer_id = c.customer_id
+         WHERE delay_status <> 0 GROUP BY order_number),
+seq AS (SELECT *,
+          CAST(round(sum(net_volume) OVER (PARTITION BY order_placed_date, new_vendor_id, hub
+               ORDER BY net_volume ASC NULLS FIRST, order_number, customer_id), 2) AS DECIMAL(22,2)) AS hub_cum_volume,
+          CAST(round(sum(net_volume) OVER (PARTITION BY order_placed_date, new_vendor_id
+               ORDER BY hub ASC NULLS FIRST, net_volume ASC NULLS FIRST, order_number, customer_id), 2) AS DECIMAL(22,2)) AS day_cum_volume,
+          lag(hub, 1, hub) OVER (PARTITION BY order_placed_date, new_vendor_id
+               ORDER BY hub ASC NULLS FIRST, net_volume ASC NULLS FIRST, order_number, customer_id) AS lag_hub,
+          CAST(dense_rank() OVER (PARTITION BY order_placed_date, new_vendor_id ORDER BY hub ASC NULLS FIRST) AS INT) AS hub_index
+        FROM roll),
+fleet_p AS (SELECT vendor_id, driver_id, CAST(round(capacity / 3, 4) AS DECIMAL(12,4)) AS capacity,
+                   CAST(4 + ('0x' || substr(md5('40:' || driver_id), 1, 8))::UBIGINT % 7 AS INT) AS driver_rating FROM fleet),
+ladder AS (SELECT vendor_id, driver_id, driver_rating, capacity,
+                  CAST(sum(capacity) OVER (PARTITION BY vendor_id ORDER BY driver_rating DESC, driver_id ASC) AS DECIMAL(22,4)) AS cumul_capacity
+           FROM fleet_p),
+matched AS (SELECT order_number, new_vendor_id, hub, order_placed_date, net_volume, driver_id, hub_cum_volume, day_cum_volume,
+                   cumul_capacity, lag_hub, hub_index FROM (
+              SELECT s.*, l.driver_id, l.cumul_capacity,
+                     row_number() OVER (PARTITION BY s.order_number ORDER BY l.cumul_capacity ASC NULLS LAST,
+                                        l.driver_rating DESC, l.driver_id) AS rn
+              FROM seq s LEFT JOIN ladder l ON s.new_vendor_id = l.vendor_id AND s.day_cum_volume <= l.cumul_capacity)
+            WHERE rn = 1),
+ranked AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY order_placed_date, new_vendor_id, hub
+                                           ORDER BY cumul_capacity ASC NULLS FIRST) AS INT) AS hub_driver_rank FROM matched),
+handoff AS (SELECT r.*, CASE WHEN r.hub_index > 1 AND r.hub_driver_rank = 1 THEN coalesce(s.d2, r.driver_id)
+                             ELSE r.driver_id END AS new_driver_id
+            FROM ranked r LEFT JOIN (SELECT order_placed_date, new_vendor_id, hub, max(driver_id) AS d2 FROM ranked
+                                     WHERE hub_driver_rank = 2 GROUP BY ALL) s
+              ON r.order_placed_date = s.order_placed_date AND r.new_vendor_id = s.new_vendor_id AND r.hub = s.hub),
+final AS (SELECT a.*, CASE WHEN a.delay_status <> 0 THEN h.new_driver_id ELSE a.orig_driver_id END AS new_driver_id
+          FROM alloc a LEFT JOIN handoff h ON a.order_number = h.order_number)"""
+
+DELAYED_ORDER_ROLLUP_SQL = f"WITH {DRIVER_CTES} SELECT * FROM roll"
+ORDER_LOAD_SEQUENCE_SQL = f"WITH {DRIVER_CTES} SELECT * FROM seq"
+FLEET_CAPACITY_LADDER_SQL = f"WITH {DRIVER_CTES} SELECT * FROM ladder"
+DRIVER_MATCH_SQL = f"WITH {DRIVER_CTES} SELECT * FROM matched"
+DRIVER_HUB_RANK_SQL = f"WITH {DRIVER_CTES} SELECT * FROM ranked"
+DRIVER_HUB_HANDOFF_SQL = f"WITH {DRIVER_CTES} SELECT * FROM handoff"
+FINAL_ALLOCATION_SQL = f"WITH {DRIVER_CTES} SELECT * FROM final"
+DRIVERS_PER_HUB_DAY_SQL = (
+    f"WITH {DRIVER_CTES} SELECT new_vendor_id, hub, order_placed_date, count(DISTINCT driver_id) AS driver_count "
+    "FROM handoff GROUP BY ALL"
+)
+ALLOCATION_RECONCILIATION_SQL = (
+    f"WITH {DRIVER_CTES} SELECT (SELECT count(DISTINCT order_number) FROM alloc WHERE delay_status <> 0) AS late_orders, "
+    "(SELECT count(*) FROM handoff) AS allocated_rows"
+)
+DAILY_DRIVER_COUNTS_SQL = (
+    f"WITH {DRIVER_CTES} SELECT order_placed_date, "
+    "count(DISTINCT orig_driver_id) + max(CASE WHEN orig_driver_id IS NULL THEN 1 ELSE 0 END) AS driver_count_orig, "
+    "count(DISTINCT new_driver_id) + max(CASE WHEN new_driver_id IS NULL THEN 1 ELSE 0 END) AS driver_count_new "
+    "FROM final GROUP BY order_placed_date"
+)

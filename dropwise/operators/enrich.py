@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
+from dropwise.sources import feed as feed_sql
 from dropwise.functions.hashing import seeded_int
-from dropwise.functions.joins import bounded_broadcast
 
 FLEET_COLUMNS = ("driver_id", "vehicle_type", "vehicle_number", "fuel_chip_code", "capacity", "vehicle_model", "vendor_id")
 
@@ -73,14 +73,12 @@ def shipment_distance(
 ) -> DataFrame:
     """Each line with its customer's hub-to-zip distance and distance band.
 
-    Repeated distances rows repeat the line, as a plain join does. The distances
-    table is a fixed reference table and is broadcast only after a size check.
+    Repeated distances rows repeat the line, as a plain join does. Whether the
+    distances side is broadcast is left to Spark's size check (the planner's
+    estimate, then the measured size under adaptive execution).
     """
     cust = customers.select("customer_id", F.col("hub_code").alias("__hub"), F.col("zip_code").alias("__zip"))
-    dist = bounded_broadcast(
-        distances.select(F.col("hub_code").alias("__hub"), F.col("zip_code").alias("__zip"), "distance_km"),
-        settings.broadcast_row_limit,
-    )
+    dist = distances.select(F.col("hub_code").alias("__hub"), F.col("zip_code").alias("__zip"), "distance_km")
     out = df.join(cust, "customer_id", "left").join(dist, ["__hub", "__zip"], "left")
     return out.withColumn("distance_category", _banded(F.col("distance_km"), settings.distance_bands)).select(
         *df.columns, "distance_km", "distance_category"
@@ -121,7 +119,7 @@ def shipment_baseline_price(df: DataFrame, offers: DataFrame, settings: Settings
     be one row per AWB: ``enriched_lines`` guarantees that by joining reference
     tables whose repeated rows were collapsed (repeats there are exact copies).
     """
-    best = bounded_broadcast(cheapest_offers(offers), settings.broadcast_row_limit)
+    best = cheapest_offers(offers)
     priced = df.join(best, ["orig_vendor_id", "weight_bucket", "distance_category"], "left")
     return priced.select(*df.columns, "orig_vendor_lead_time", "orig_order_delivery_price")
 
@@ -146,3 +144,45 @@ def enriched_lines(
     dist = shipment_distance(timed, customers, distances.dropDuplicates(["hub_code", "zip_code"]), settings)
     inc = shipment_incumbent(dist, fleet_prepare(fleet, settings).dropDuplicates(["driver_id"]))
     return shipment_baseline_price(inc, rate_card_enrich(rate_card, settings), settings)
+
+
+# Reference SQL (DuckDB) of the enrichment chain, written from the definitions above.
+_RATINGS = "CASE vendor_id WHEN 'VEN-1000' THEN 7.8 WHEN 'VEN-2000' THEN 8.1 WHEN 'VEN-3000' THEN 8.3 WHEN 'VEN-4000' THEN 7.2 WHEN 'VEN-5000' THEN 7.6 END"
+
+ENRICH_CTES = f"""{feed_sql.CURRENT_LINES_CTE},
+offers AS (SELECT *, CASE weight_bucket WHEN 'A' THEN '0-15' WHEN 'B' THEN '15-30' WHEN 'C' THEN '30-45' WHEN 'D' THEN '45+' END AS weight_range,
+                  CAST({_RATINGS} AS DECIMAL(3,1)) AS vendor_rating FROM rate_card),
+vol0 AS (SELECT l.*, p.volume FROM current_lines l LEFT JOIN products p ON l.sku_code = p.sku_code),
+vol AS (SELECT v.*, CAST(round(t.s, 2) AS DECIMAL(22,2)) AS net_volume,
+               CASE WHEN round(t.s, 2) BETWEEN 0 AND 15 THEN 'A' WHEN round(t.s, 2) BETWEEN 15.001 AND 30 THEN 'B'
+                    WHEN round(t.s, 2) BETWEEN 30.001 AND 45 THEN 'C' WHEN round(t.s, 2) BETWEEN 45.001 AND 100 THEN 'D' END AS weight_bucket
+        FROM vol0 v LEFT JOIN (SELECT order_number, sum(volume) AS s FROM vol0 GROUP BY order_number) t USING (order_number)),
+timed AS (SELECT *, CAST(out_for_delivery_date + delay AS DATE) AS revised_delivery_date,
+                 CAST(datediff('day', order_placed_date, promised_delivery_date) AS INT) AS promised_lead_time,
+                 CAST(datediff('day', order_placed_date, CAST(out_for_delivery_date + delay AS DATE)) AS INT) AS actual_lead_time
+          FROM vol),
+dist AS (SELECT t.*, d.distance_km,
+                CASE WHEN d.distance_km BETWEEN 0 AND 5 THEN '0-5' WHEN d.distance_km BETWEEN 5.001 AND 10 THEN '5-10'
+                     WHEN d.distance_km BETWEEN 10.001 AND 25 THEN '10+' END AS distance_category
+         FROM timed t LEFT JOIN customers c ON t.customer_id = c.customer_id
+         LEFT JOIN distances d ON d.hub_code = c.hub_code AND d.zip_code = c.zip_code),
+inc AS (SELECT d.* RENAME (driver_id AS orig_driver_id), f.vendor_id AS orig_vendor_id
+        FROM dist d LEFT JOIN fleet f ON d.driver_id = f.driver_id),
+best AS (SELECT vendor_id, weight_bucket, distance_category, lead_time, price_per_delivery FROM (
+           SELECT *, row_number() OVER (PARTITION BY vendor_id, weight_bucket, distance_category
+                                        ORDER BY price_per_delivery ASC NULLS FIRST, lead_time ASC NULLS FIRST) AS rn
+           FROM rate_card) WHERE rn = 1),
+base AS (SELECT DISTINCT i.*, b.lead_time AS orig_vendor_lead_time, b.price_per_delivery AS orig_order_delivery_price
+         FROM inc i LEFT JOIN best b ON i.orig_vendor_id = b.vendor_id AND i.weight_bucket = b.weight_bucket
+                                     AND i.distance_category = b.distance_category)"""
+
+FLEET_PREPARE_SQL = """SELECT driver_id, vehicle_type, vehicle_number, fuel_chip_code,
+       CAST(round(capacity / 3, 4) AS DECIMAL(12,4)) AS capacity, vehicle_model, vendor_id,
+       CAST(4 + ('0x' || substr(md5('40:' || driver_id), 1, 8))::UBIGINT % 7 AS INT) AS driver_rating
+FROM fleet"""
+RATE_CARD_ENRICH_SQL = f"WITH {ENRICH_CTES} SELECT * FROM offers"
+SHIPMENT_VOLUME_SQL = f"WITH {ENRICH_CTES} SELECT * FROM vol"
+SHIPMENT_LEAD_TIMES_SQL = f"WITH {ENRICH_CTES} SELECT * FROM timed"
+SHIPMENT_DISTANCE_SQL = f"WITH {ENRICH_CTES} SELECT * FROM dist"
+SHIPMENT_INCUMBENT_SQL = f"WITH {ENRICH_CTES} SELECT * FROM inc"
+SHIPMENT_BASELINE_PRICE_SQL = f"WITH {ENRICH_CTES} SELECT * FROM base"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
 from dropwise.functions.dates import parse_day_first
+from dropwise.operators import vendors as vendors_sql
 
 
 def _delay_profile(df: DataFrame, key: str) -> DataFrame:
@@ -201,3 +202,50 @@ def input_integrity_report(
 
     parts = [unpivot(ship, "shipments"), unpivot(prod, "products"), unpivot(fl, "fleet"), unpivot(cu, "customers"), unpivot(rc, "rate_card")]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) of the profiles, written from the definitions above.
+def _profile_sql(source: str, key: str) -> str:
+    return (
+        f"SELECT {key}, count(*) AS lines, count(CASE WHEN delay > 0 THEN 1 END) AS late_lines, "
+        f"count(CASE WHEN delay > 0 THEN 1 END) / count(*) AS late_share, avg(CASE WHEN delay > 0 THEN delay END) AS avg_late_delay "
+        f"FROM {source} WHERE delay IS NOT NULL GROUP BY {key}"
+    )
+
+
+HUB_DELAY_SUMMARY_SQL = f"WITH {vendors_sql.VENDOR_CTES} {_profile_sql('current_lines', 'hub')}"
+ZIP_DELAY_SUMMARY_SQL = (
+    f"WITH {vendors_sql.VENDOR_CTES}, z AS (SELECT l.delay, c.zip_code FROM current_lines l "
+    f"LEFT JOIN customers c ON l.customer_id = c.customer_id) {_profile_sql('z', 'zip_code')}"
+)
+LANE_VOLUME_MATRIX_SQL = (
+    f"WITH {vendors_sql.VENDOR_CTES} SELECT weight_bucket, distance_category, count(*) AS lines, "
+    "count(DISTINCT order_number) AS orders, count(CASE WHEN delay > 0 THEN 1 END) AS late_lines FROM base GROUP BY ALL"
+)
+LANE_OFFER_COVERAGE_SQL = (
+    f"WITH {vendors_sql.VENDOR_CTES} SELECT weight_bucket, distance_category, count(*) AS offers, count(DISTINCT vendor_id) AS vendors, "
+    "count(DISTINCT CASE WHEN vendor_rating IS NOT NULL THEN vendor_id END) AS rated_vendors, "
+    "min(price_per_delivery) AS min_price, min(lead_time) AS min_lead_time FROM offers GROUP BY ALL"
+)
+LEAD_TIME_RELIABILITY_SQL = (
+    f"WITH {vendors_sql.VENDOR_CTES} SELECT promised_lead_time, count(*) AS lines, avg(actual_lead_time) AS avg_actual_lead_time, "
+    "avg(CASE WHEN actual_lead_time <= promised_lead_time THEN 1.0 ELSE 0.0 END) AS kept_share FROM timed "
+    "WHERE promised_lead_time IS NOT NULL AND actual_lead_time IS NOT NULL GROUP BY promised_lead_time"
+)
+VENDOR_SCORECARD_SQL = f"""WITH {vendors_sql.VENDOR_CTES}
+SELECT orig_vendor_id, count(*) AS lines, count(CASE WHEN delay > 0 THEN 1 END) AS late_lines,
+       count(CASE WHEN delay > 0 AND awb_number IN (SELECT awb_number FROM comp) THEN 1 END) AS company_fault_lines,
+       count(CASE WHEN delay > 0 THEN 1 END) - count(CASE WHEN delay > 0 AND awb_number IN (SELECT awb_number FROM comp) THEN 1 END) AS vendor_fault_lines,
+       avg(CASE WHEN delay > 0 THEN delay END) AS avg_late_delay
+FROM split GROUP BY orig_vendor_id"""
+VENDOR_VOLUME_SHIFT_SQL = f"""WITH {vendors_sql.VENDOR_CTES}
+SELECT orig_vendor_id, new_vendor_id, delay_status, count(*) AS lines, count(DISTINCT order_number) AS orders,
+       CAST(sum(orig_order_delivery_price) AS DECIMAL(22,2)) AS orig_cost, CAST(sum(new_order_delivery_price) AS DECIMAL(22,2)) AS new_cost
+FROM alloc WHERE delay_status IN (1, 2) GROUP BY ALL"""
+FEED_CORRECTION_AUDIT_SQL = """SELECT awb_number, count(*) AS versions, min(recorded_at) AS first_recorded_at, max(recorded_at) AS last_recorded_at,
+       arg_min(delay, recorded_at) AS first_delay, arg_max(delay, recorded_at) AS last_delay
+FROM (SELECT DISTINCT * FROM shipments) GROUP BY awb_number HAVING count(*) >= 2"""
+ORDER_DELAY_CONSISTENCY_SQL = f"""WITH {vendors_sql.VENDOR_CTES}
+SELECT l.order_number, h.delay AS header_delay, max(l.delay) AS max_line_delay, count(*) AS lines
+FROM current_lines l JOIN (SELECT DISTINCT order_number, delay FROM order_headers) h ON l.order_number = h.order_number
+GROUP BY l.order_number, h.delay HAVING h.delay IS DISTINCT FROM max(l.delay)"""

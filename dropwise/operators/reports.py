@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
 from dropwise.functions.numeric import mean_of_cents, round2
+from dropwise.operators import drivers as drivers_sql
 
 
 def _late(df: DataFrame) -> DataFrame:
@@ -180,3 +181,62 @@ def daily_driver_counts(final: DataFrame) -> DataFrame:
         distinct_with_null("orig_driver_id").cast("long").alias("driver_count_orig"),
         distinct_with_null("new_driver_id").cast("long").alias("driver_count_new"),
     )
+
+
+# Reference SQL (DuckDB) of the reports, written from the definitions above.
+# Money means use the exact-cents rounding, halves away from zero.
+def _cents_mean(total: str, n: str) -> str:
+    s = f"CAST({total} * 100 AS HUGEINT)"
+    return f"CAST(CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) AS DECIMAL(38,0)) / 100 AS DECIMAL(14,2))"
+
+
+REPORT_CTES = f"""{drivers_sql.DRIVER_CTES},
+prio_lines AS (SELECT f.*, c.zip_code FROM final f JOIN customers c ON f.customer_id = c.customer_id
+               WHERE c.zip_code IN (SELECT zip_code FROM prio WHERE zip_code IS NOT NULL)),
+costs AS (SELECT order_number, CAST(sum(p.price) AS DECIMAL(22,2)) AS order_price,
+                 CAST(round(sum(p.price) * 0.05, 2) AS DECIMAL(22,2)) AS opportunity_cost,
+                 avg(orig_order_delivery_price) AS orig_order_delivery_price,
+                 max(new_order_delivery_price) AS new_order_delivery_price, max(zip_code) AS zip_code
+          FROM prio_lines l LEFT JOIN products p ON l.sku_code = p.sku_code
+          WHERE delay_status IN (1, 2) GROUP BY order_number),
+zip_costs AS (SELECT zip_code, count(DISTINCT order_number) AS order_count,
+                     {_cents_mean('sum(opportunity_cost)', 'count(opportunity_cost)')} AS avg_opportunity_cost,
+                     CAST(round(avg(orig_order_delivery_price), 2) AS DECIMAL(14,2)) AS avg_initial_cost,
+                     {_cents_mean('sum(new_order_delivery_price)', 'count(new_order_delivery_price)')} AS avg_final_cost
+              FROM costs GROUP BY zip_code),
+late_joined AS (SELECT l.order_number, l.sku_code, p.product_type, h.delay AS order_delay
+                 FROM current_lines l JOIN (SELECT DISTINCT order_number, delay FROM order_headers WHERE delay > 0) h
+                   ON l.order_number = h.order_number
+                 JOIN products p ON l.sku_code = p.sku_code)"""
+
+PRIORITY_ZIP_SHIPMENTS_SQL = f"WITH {REPORT_CTES} SELECT * FROM prio_lines"
+ORDER_COSTS_SQL = f"WITH {REPORT_CTES} SELECT * FROM costs"
+ZIP_COST_SAVINGS_SQL = (
+    f"WITH {REPORT_CTES} SELECT *, CAST(avg_initial_cost - avg_final_cost AS DECIMAL(14,2)) AS avg_savings FROM zip_costs"
+)
+TOP_DELAYED_SKUS_SQL = (
+    f"WITH {REPORT_CTES} SELECT sku_code, product_type, count(*) AS delayed_order_count FROM late_joined "
+    "GROUP BY sku_code, product_type ORDER BY delayed_order_count DESC, sku_code LIMIT 100"
+)
+DELAY_BY_PRODUCT_TYPE_SQL = (
+    f"WITH {REPORT_CTES} SELECT product_type, count(*) AS delayed_orders, avg(order_delay) AS average_delay "
+    "FROM late_joined GROUP BY product_type"
+)
+ZIP_DELAY_SPEND_SHARE_SQL = f"""WITH {REPORT_CTES}
+SELECT zip_code, delay_spending, total_spending, avg_delay,
+       CASE WHEN total_spending <> 0 THEN CAST(round(delay_spending / total_spending, 2) AS DECIMAL(10,2)) END AS delay_spend_share
+FROM (SELECT zip_code, CAST(sum(CASE WHEN delay > 0 THEN p.price END) AS DECIMAL(22,2)) AS delay_spending,
+             CAST(sum(p.price) AS DECIMAL(22,2)) AS total_spending, avg(CASE WHEN delay > 0 THEN delay END) AS avg_delay,
+             count(CASE WHEN delay > 0 THEN 1 END) AS n_late
+      FROM prio_lines l LEFT JOIN products p ON l.sku_code = p.sku_code GROUP BY zip_code)
+WHERE n_late > 0"""
+ZIP_COMPANY_DELAY_SQL = f"""WITH {REPORT_CTES}
+SELECT c.zip_code, avg(delay) AS company_avg_delay FROM comp l JOIN customers c ON l.customer_id = c.customer_id
+WHERE c.zip_code IN (SELECT zip_code FROM prio WHERE zip_code IS NOT NULL) GROUP BY c.zip_code"""
+COST_PER_ORDER_SUMMARY_SQL = f"""WITH {REPORT_CTES},
+per AS (SELECT order_number, delay_status, avg(orig_order_delivery_price) AS i, max(new_order_delivery_price) AS f
+        FROM final WHERE delay_status IN (1, 2) GROUP BY order_number, delay_status)
+SELECT delay_status, count(*) AS order_count, CAST(round(avg(i), 2) AS DECIMAL(14,2)) AS avg_initial_cost,
+       {_cents_mean('sum(f)', 'count(f)')} AS avg_final_cost,
+       CAST(CAST(round(avg(i), 2) AS DECIMAL(14,2)) - {_cents_mean('sum(f)', 'count(f)')} AS DECIMAL(14,2)) AS avg_savings
+FROM per GROUP BY delay_status"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
 from dropwise.functions.ranking import global_rank
+from dropwise.sources import feed as feed_sql
 
 
 def recency(headers: DataFrame) -> DataFrame:
@@ -89,3 +90,44 @@ def priority_customers(norm: DataFrame, priority: DataFrame) -> DataFrame:
     """Customers whose (non-NULL) zip is in the priority set, with ranks and score."""
     zips = priority.select("zip_code").where(F.col("zip_code").isNotNull())
     return norm.join(F.broadcast(zips), "zip_code", "left_semi").select(*norm.columns)
+
+
+# Reference SQL (DuckDB) of the RFM chain, written from the definitions above.
+RFM_CTES = f"""{feed_sql.CURRENT_LINES_CTE},
+heads AS (SELECT DISTINCT order_number, customer_id, order_placed_date FROM order_headers),
+rec AS (SELECT customer_id, max(order_placed_date) AS last_order_date,
+               CAST(rank() OVER (ORDER BY max(order_placed_date) DESC) AS INT) AS recency_rank
+        FROM heads GROUP BY customer_id),
+freq AS (SELECT customer_id, count(DISTINCT order_number) AS order_count,
+                CAST(rank() OVER (ORDER BY count(DISTINCT order_number) DESC) AS INT) AS frequency_rank
+         FROM heads GROUP BY customer_id),
+mon_base AS (SELECT l.customer_id, p.price, count(DISTINCT l.order_number) AS n
+             FROM current_lines l JOIN products p ON l.sku_code = p.sku_code GROUP BY l.customer_id, p.price),
+mon AS (SELECT customer_id, CAST(sum(price * n) AS DECIMAL(38,2)) AS total_monetary_value,
+               CAST(rank() OVER (ORDER BY sum(price * n) DESC NULLS LAST) AS INT) AS monetary_rank
+        FROM mon_base GROUP BY customer_id),
+ranks AS (SELECT c.customer_id, c.zip_code, c.hub_code, r.recency_rank, r.frequency_rank, r.monetary_rank
+          FROM customers c LEFT JOIN (
+            SELECT customer_id, recency_rank, frequency_rank, monetary_rank
+            FROM rec JOIN freq USING (customer_id) JOIN mon USING (customer_id)) r USING (customer_id)),
+scored AS (SELECT *, CAST(CAST(coalesce(recency_rank, 0) AS HUGEINT) * coalesce(frequency_rank, 0)
+                          * coalesce(monetary_rank, 0) AS DECIMAL(38,0)) AS rfm_product FROM ranks),
+norm AS (SELECT s.*, CASE WHEN m.mx <> 0 THEN CAST(s.rfm_product AS DOUBLE) / CAST(m.mx AS DOUBLE) END AS rfm_metric
+         FROM scored s CROSS JOIN (SELECT max(rfm_product) AS mx FROM scored) m),
+zips AS (SELECT zip_code, avg(rfm_metric) AS avg_metric FROM norm GROUP BY zip_code),
+prio AS (SELECT * FROM zips ORDER BY avg_metric ASC NULLS FIRST, zip_code ASC NULLS FIRST LIMIT 100)"""
+
+RFM_RECENCY_SQL = f"WITH {RFM_CTES} SELECT * FROM rec"
+RFM_FREQUENCY_SQL = f"WITH {RFM_CTES} SELECT * FROM freq"
+RFM_MONETARY_SQL = f"WITH {RFM_CTES} SELECT * FROM mon"
+RFM_CUSTOMER_RANKS_SQL = f"WITH {RFM_CTES} SELECT * FROM ranks"
+RFM_SCORE_SQL = f"WITH {RFM_CTES} SELECT * FROM scored"
+RFM_SCORE_NORMALIZED_SQL = f"WITH {RFM_CTES} SELECT * FROM norm"
+ZIP_RFM_SQL = f"WITH {RFM_CTES} SELECT * FROM zips"
+PRIORITY_ZIPS_SQL = f"WITH {RFM_CTES} SELECT * FROM prio"
+ZIP_RFM_HIGHEST_SQL = (
+    f"WITH {RFM_CTES} SELECT * FROM zips ORDER BY avg_metric DESC NULLS LAST, zip_code ASC NULLS FIRST LIMIT 100"
+)
+PRIORITY_ZIP_CUSTOMERS_SQL = (
+    f"WITH {RFM_CTES} SELECT * FROM norm WHERE zip_code IN (SELECT zip_code FROM prio WHERE zip_code IS NOT NULL)"
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
-from dropwise.functions.joins import bounded_broadcast
+from dropwise.operators import enrich as enrich_sql
 
 NEW_OFFER = ("new_vendor_id", "new_order_delivery_price", "new_vendor_lead_time")
 
@@ -49,17 +49,18 @@ def vendor_fault_shipments(split: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _feasible(lines: DataFrame, offers: DataFrame, settings: Settings) -> DataFrame:
-    """Each line with every feasible offer on its lane (one NULL row when none)."""
-    o = bounded_broadcast(
-        offers.select(
-            F.col("weight_bucket").alias("__wb"),
-            F.col("distance_category").alias("__dc"),
-            F.col("vendor_id").alias("new_vendor_id"),
-            F.col("price_per_delivery").alias("new_order_delivery_price"),
-            F.col("lead_time").alias("new_vendor_lead_time"),
-            F.col("vendor_rating").alias("__rating"),
-        ),
-        settings.broadcast_row_limit,
+    """Each line with every feasible offer on its lane (one NULL row when none).
+
+    The rate card is a small reference table; Spark broadcasts it when its size
+    check allows, and otherwise shuffles both sides by lane.
+    """
+    o = offers.select(
+        F.col("weight_bucket").alias("__wb"),
+        F.col("distance_category").alias("__dc"),
+        F.col("vendor_id").alias("new_vendor_id"),
+        F.col("price_per_delivery").alias("new_order_delivery_price"),
+        F.col("lead_time").alias("new_vendor_lead_time"),
+        F.col("vendor_rating").alias("__rating"),
     )
     cond = (
         (lines["weight_bucket"] == o["__wb"])
@@ -150,3 +151,44 @@ def allocate_vendors(split: DataFrame, offers: DataFrame, settings: Settings = D
     company = realloc_company_fault(company_fault_shipments(split, faulty), offers, settings)
     vendor = realloc_vendor_fault(vendor_fault_shipments(split, faulty), offers, settings)
     return vendor_allocation(split, company, vendor)
+
+
+# Reference SQL (DuckDB) of blame and vendor reallocation, written from the definitions above.
+_OFFER_JOIN = """LEFT JOIN offers o ON l.weight_bucket = o.weight_bucket AND l.distance_category = o.distance_category
+                 AND l.promised_lead_time >= o.lead_time"""
+_NEW = "o.vendor_id AS new_vendor_id, o.price_per_delivery AS new_order_delivery_price, o.lead_time AS new_vendor_lead_time, o.vendor_rating AS rt"
+
+VENDOR_CTES = f"""{enrich_sql.ENRICH_CTES},
+split AS (SELECT *, delay > 0 AS is_late FROM base WHERE delay IS NOT NULL),
+late AS (SELECT * EXCLUDE (is_late) FROM split WHERE is_late),
+cfo AS (SELECT DISTINCT order_number FROM late WHERE promised_lead_time < orig_vendor_lead_time),
+comp AS (SELECT * FROM late WHERE order_number IN (SELECT order_number FROM cfo)),
+vend AS (SELECT * FROM late WHERE order_number NOT IN (SELECT order_number FROM cfo)),
+comp_c AS (SELECT l.*, {_NEW} FROM comp l {_OFFER_JOIN}),
+comp_a AS (SELECT * EXCLUDE (rt, rk) FROM (
+             SELECT *, dense_rank() OVER (PARTITION BY awb_number ORDER BY new_order_delivery_price ASC NULLS FIRST,
+                                          new_vendor_lead_time ASC NULLS FIRST, rt DESC NULLS LAST) AS rk FROM comp_c) WHERE rk = 1),
+vend_c AS (SELECT l.*, {_NEW} FROM vend l {_OFFER_JOIN}),
+counts AS (SELECT order_number, n_count, o_count FROM
+             (SELECT order_number, count(DISTINCT new_vendor_id) AS n_count FROM vend_c GROUP BY order_number)
+             JOIN (SELECT order_number, count(DISTINCT orig_vendor_id) AS o_count FROM vend GROUP BY order_number) USING (order_number)),
+excl AS (SELECT DISTINCT v.order_number, v.new_vendor_id FROM vend_c v JOIN counts k USING (order_number)
+         WHERE k.o_count < k.n_count AND v.new_vendor_id = v.orig_vendor_id),
+vend_k AS (SELECT * FROM vend_c v WHERE NOT EXISTS (
+             SELECT 1 FROM excl e WHERE e.order_number = v.order_number AND e.new_vendor_id = v.new_vendor_id)),
+vend_a AS (SELECT * EXCLUDE (rt, rk) FROM (
+             SELECT *, dense_rank() OVER (PARTITION BY awb_number ORDER BY new_order_delivery_price ASC NULLS FIRST,
+                                          rt DESC NULLS LAST, new_vendor_lead_time ASC NULLS FIRST) AS rk FROM vend_k) WHERE rk = 1),
+alloc AS (SELECT * EXCLUDE (is_late), orig_vendor_id AS new_vendor_id, orig_order_delivery_price AS new_order_delivery_price,
+                 orig_vendor_lead_time AS new_vendor_lead_time, 0 AS delay_status FROM split WHERE NOT is_late
+          UNION ALL SELECT *, 1 FROM comp_a
+          UNION ALL SELECT *, 2 FROM vend_a)"""
+
+DELAY_SPLIT_SQL = f"WITH {VENDOR_CTES} SELECT * FROM split"
+COMPANY_FAULT_ORDERS_SQL = f"WITH {VENDOR_CTES} SELECT * FROM cfo"
+COMPANY_FAULT_SHIPMENTS_SQL = f"WITH {VENDOR_CTES} SELECT * FROM comp"
+VENDOR_FAULT_SHIPMENTS_SQL = f"WITH {VENDOR_CTES} SELECT * FROM vend"
+REALLOC_COMPANY_FAULT_SQL = f"WITH {VENDOR_CTES} SELECT * FROM comp_a"
+VENDOR_CHOICE_COUNTS_SQL = f"WITH {VENDOR_CTES} SELECT * FROM counts"
+REALLOC_VENDOR_FAULT_SQL = f"WITH {VENDOR_CTES} SELECT * FROM vend_a"
+VENDOR_ALLOCATION_SQL = f"WITH {VENDOR_CTES} SELECT * FROM alloc"

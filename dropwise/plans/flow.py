@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dropwise.config import DEFAULTS, Settings
 from dropwise.operators import drivers, enrich, reports, rfm, vendors
 from dropwise.operators.sampling import shipment_sample
-from dropwise.plans.storage import work_root
+from dropwise.plans.storage import new_table_path, store
 from dropwise.sources import feed
 from dropwise.sources.tables import Inputs
 
@@ -37,12 +37,15 @@ class DeliveryFlow:
         self.reuse = reuse
 
     # -- shared stages ---------------------------------------------------
-    def _reused(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a stage read by several later stages (reliable, lineage cut)."""
+    def _reused(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a stage read by several later stages in the shared folder and read it back.
+
+        The stage is computed once, its lineage is cut, and a lost executor only
+        costs re-reading files, not recomputing the upstream chain.
+        """
         if not self.reuse:
             return df
-        work_root(self.spark)
-        return df.checkpoint(eager=True)
+        return store(df, new_table_path(self.spark, f"stage-{name}"))
 
     @cached_property
     def current_lines(self) -> DataFrame:
@@ -120,7 +123,7 @@ class DeliveryFlow:
 
     @cached_property
     def split_reused(self) -> DataFrame:
-        return self._reused(self.split)
+        return self._reused(self.split, "split")
 
     @cached_property
     def company_orders(self) -> DataFrame:
@@ -148,7 +151,7 @@ class DeliveryFlow:
 
     @cached_property
     def vendor_allocation_reused(self) -> DataFrame:
-        return self._reused(self.vendor_allocation)
+        return self._reused(self.vendor_allocation, "vendor_allocation")
 
     # -- drivers ---------------------------------------------------------
     @cached_property
@@ -177,7 +180,7 @@ class DeliveryFlow:
 
     @cached_property
     def handoff_reused(self) -> DataFrame:
-        return self._reused(self.handoff)
+        return self.handoff
 
     @cached_property
     def final_allocation(self) -> DataFrame:

@@ -80,3 +80,26 @@ def clean_lines(current: DataFrame, quarantined: DataFrame) -> DataFrame:
 def order_headers(headers: DataFrame) -> DataFrame:
     """One row per order; repeated header rows are copies and collapse to one."""
     return headers.dropDuplicates(["order_number"]).select("order_number", "customer_id", "order_placed_date", "delay")
+
+
+# Reference SQL (DuckDB dialect over the raw tables registered as views) of the
+# current lines; later reference queries build on this common table expression.
+def _duck_day_first(c: str) -> str:
+    y = f"CAST(split_part({c}, '/', 3) AS INT)"
+    year = f"CASE WHEN length(split_part({c}, '/', 3)) = 4 THEN {y} WHEN {y} < 70 THEN 2000 + {y} ELSE 1900 + {y} END"
+    iso = f"printf('%04d-%02d-%02d', {year}, CAST(split_part({c}, '/', 2) AS INT), CAST(split_part({c}, '/', 1) AS INT))"
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{2}}|[0-9]{{4}})') THEN try_cast({iso} AS DATE) END"
+
+
+CURRENT_LINES_CTE = f"""current_lines AS (
+  SELECT awb_number, order_number, customer_id, sku_code, driver_id, hub,
+         {_duck_day_first('order_placed_date')} AS order_placed_date,
+         {_duck_day_first('promised_delivery_date')} AS promised_delivery_date,
+         {_duck_day_first('out_for_delivery_date')} AS out_for_delivery_date,
+         delay, recorded_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY awb_number ORDER BY recorded_at DESC) AS rn FROM shipments)
+  WHERE rn = 1)"""
+
+CURRENT_LINES_SQL = f"WITH {CURRENT_LINES_CTE} SELECT * FROM current_lines"
+
+ORDER_HEADERS_SQL = "SELECT DISTINCT order_number, customer_id, order_placed_date, delay FROM order_headers"
