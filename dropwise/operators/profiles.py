@@ -243,7 +243,7 @@ SELECT orig_vendor_id, new_vendor_id, delay_status, count(*) AS lines, count(DIS
        CAST(sum(orig_order_delivery_price) AS DECIMAL(22,2)) AS orig_cost, CAST(sum(new_order_delivery_price) AS DECIMAL(22,2)) AS new_cost
 FROM alloc WHERE delay_status IN (1, 2) GROUP BY ALL"""
 FEED_CORRECTION_AUDIT_SQL = """SELECT awb_number, count(*) AS versions, min(recorded_at) AS first_recorded_at, max(recorded_at) AS last_recorded_at,
-       arg_min(delay, recorded_at) AS first_delay, arg_max(delay, recorded_at) AS last_delay
+       arg_min_null(delay, recorded_at) AS first_delay, arg_max_null(delay, recorded_at) AS last_delay
 FROM (SELECT DISTINCT * FROM shipments) GROUP BY awb_number HAVING count(*) >= 2"""
 ORDER_DELAY_CONSISTENCY_SQL = f"""WITH {vendors_sql.VENDOR_CTES}
 SELECT l.order_number, h.delay AS header_delay, max(l.delay) AS max_line_delay, count(*) AS lines

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dropwise.config import DEFAULTS, Settings
 from dropwise.functions.numeric import mean_of_cents, round2
 from dropwise.operators import drivers as drivers_sql
+from dropwise.operators import rfm as rfm_sql
 
 
 def _late(df: DataFrame) -> DataFrame:
@@ -191,6 +192,7 @@ def _cents_mean(total: str, n: str) -> str:
 
 
 REPORT_CTES = f"""{drivers_sql.DRIVER_CTES},
+{rfm_sql.RFM_ONLY_CTES},
 prio_lines AS (SELECT f.*, c.zip_code FROM final f JOIN customers c ON f.customer_id = c.customer_id
                WHERE c.zip_code IN (SELECT zip_code FROM prio WHERE zip_code IS NOT NULL)),
 costs AS (SELECT order_number, CAST(sum(p.price) AS DECIMAL(22,2)) AS order_price,

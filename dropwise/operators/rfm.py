@@ -93,8 +93,7 @@ def priority_customers(norm: DataFrame, priority: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the RFM chain, written from the definitions above.
-RFM_CTES = f"""{feed_sql.CURRENT_LINES_CTE},
-heads AS (SELECT DISTINCT order_number, customer_id, order_placed_date FROM order_headers),
+RFM_ONLY_CTES = """heads AS (SELECT DISTINCT order_number, customer_id, order_placed_date FROM order_headers),
 rec AS (SELECT customer_id, max(order_placed_date) AS last_order_date,
                CAST(rank() OVER (ORDER BY max(order_placed_date) DESC) AS INT) AS recency_rank
         FROM heads GROUP BY customer_id),
@@ -116,6 +115,7 @@ norm AS (SELECT s.*, CASE WHEN m.mx <> 0 THEN CAST(s.rfm_product AS DOUBLE) / CA
          FROM scored s CROSS JOIN (SELECT max(rfm_product) AS mx FROM scored) m),
 zips AS (SELECT zip_code, avg(rfm_metric) AS avg_metric FROM norm GROUP BY zip_code),
 prio AS (SELECT * FROM zips ORDER BY avg_metric ASC NULLS FIRST, zip_code ASC NULLS FIRST LIMIT 100)"""
+RFM_CTES = f"{feed_sql.CURRENT_LINES_CTE},\n{RFM_ONLY_CTES}"
 
 RFM_RECENCY_SQL = f"WITH {RFM_CTES} SELECT * FROM rec"
 RFM_FREQUENCY_SQL = f"WITH {RFM_CTES} SELECT * FROM freq"
