@@ -14,19 +14,14 @@ CENTURY_PIVOT = 70
 def parse_day_first(col: Column | str) -> Column:
     """Text such as ``01/02/23`` or ``1/2/2023`` to a date; anything else to NULL.
 
-    Two-digit years 00-69 mean 20yy and 70-99 mean 19yy. Impossible days such as
-    ``31/02/23`` give NULL because the assembled ISO text fails ``try_to_date``.
+    Two-digit years 00-69 mean 20yy and 70-99 mean 19yy: they are widened to four
+    digits in the text, then one ``try_to_date`` parses every accepted form.
+    Impossible days such as ``31/02/23`` give NULL.
     """
     text = F.col(col) if isinstance(col, str) else col
-    whole = F.regexp_extract(text, DAY_FIRST_PATTERN, 0)
-    day = F.regexp_extract(text, DAY_FIRST_PATTERN, 1).cast("int")
-    month = F.regexp_extract(text, DAY_FIRST_PATTERN, 2).cast("int")
-    year_text = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
-    year = year_text.cast("int")
-    full_year = (
-        F.when(F.length(year_text) == 4, year)
-        .when(year < CENTURY_PIVOT, year + 2000)
-        .otherwise(year + 1900)
-    )
-    iso = F.format_string("%04d-%02d-%02d", full_year, month, day)
-    return F.when(text.isNotNull() & (whole != ""), F.try_to_date(iso, "yyyy-MM-dd"))
+    year = F.substring_index(text, "/", -1)
+    century = F.when(year < F.lit(f"{CENTURY_PIVOT:02d}"), F.lit("20")).otherwise(F.lit("19"))
+    widened = F.when(
+        F.length(year) == 2, F.concat(F.substring_index(text, "/", 2), F.lit("/"), century, year)
+    ).otherwise(text)
+    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(widened, "d/M/yyyy"))

@@ -1,5 +1,6 @@
 """Hand-worked cases of vendor choice and driver loading."""
 
+import datetime as dt
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -82,10 +83,10 @@ def _ladder(spark):
     return drivers.fleet_capacity_ladder(fleet)
 
 
-def _rollup(spark):
+def _rollup(spark, day=dt.date(2023, 2, 1)):
     rows = [(1, "H1", 10), (2, "H1", 12), (3, "H2", 5), (4, "H2", 28), (5, "H3", 30), (6, "H3", 40)]
     return spark.createDataFrame(
-        [(o, D(v), h, None, 1, "VEN-1", "A", "0-5", "Z") for o, h, v in rows],
+        [(o, D(v), h, day, 1, "VEN-1", "A", "0-5", "Z") for o, h, v in rows],
         "order_number bigint, net_volume decimal(22,2), hub string, order_placed_date date, customer_id bigint, "
         "new_vendor_id string, weight_bucket string, distance_category string, zip_code string",
     )
@@ -104,6 +105,13 @@ def test_driver_loading(spark):
     assert [per_hub[o] for o in range(1, 7)] == ["d1", "d1", "d1", "d2", "d1", "d3"]
 
 
+def test_null_day_hands_nothing_off(spark):
+    seq = drivers.order_load_sequence(_rollup(spark, day=None))
+    handoff = drivers.driver_hub_handoff(drivers.driver_hub_rank(drivers.driver_match(seq, _ladder(spark))))
+    got = {r["order_number"]: r for r in handoff.collect()}
+    assert [got[o]["new_driver_id"] for o in range(1, 7)] == [got[o]["driver_id"] for o in range(1, 7)]
+
+
 def test_interval_join_equals_brute_force(spark):
     """The bucketed interval join picks the same driver as scanning every candidate."""
     import random
