@@ -11,7 +11,8 @@ from dropwise.streaming import feed_stream
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    # NULLs sort first, so rows holding NULL dates or keys stay comparable.
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is not None, v) for v in t))
 
 
 def _split_by_time(raw, n):
