@@ -19,18 +19,18 @@ SUBDIR = "dropwise"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder of this session (set for a local session if unset)."""
-    root = spark.conf.get(ROOT_CONF, None)
+    """The shared work folder of this session (a fresh local folder for a local session without one)."""
+    sc = spark.sparkContext
+    root = spark.conf.get(ROOT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {ROOT_CONF} to a folder shared by the cluster")
+        # The setting is fixed once the session runs, so a local session without it
+        # gets its checkpoint folder through the context instead.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="dropwise-"))
         root = sc.getCheckpointDir()
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(f"set {ROOT_CONF} to a folder shared by the cluster")
-            root = tempfile.mkdtemp(prefix="dropwise-")
-            spark.conf.set(ROOT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
