@@ -239,9 +239,13 @@ def driver_manifest(handoff: DataFrame, vendor: str, day, hub: str | None = None
 
 def allocation_reconciliation(alloc: DataFrame, handoff: DataFrame) -> DataFrame:
     """Distinct late orders against driver-allocation rows; the two should agree."""
-    late = alloc.where(F.col("delay_status") != 0).agg(F.count_distinct("order_number").alias("late_orders"))
-    rows = handoff.agg(F.count(F.lit(1)).alias("allocated_rows"))
-    return late.crossJoin(rows)
+    late = alloc.where(F.col("delay_status") != 0).select("order_number", F.lit(False).alias("__allocated"))
+    rows = handoff.select(F.lit(None).cast(late.schema["order_number"].dataType).alias("order_number"), F.lit(True).alias("__allocated"))
+    both = late.unionByName(rows)
+    return both.agg(
+        F.count_distinct(F.when(~F.col("__allocated"), F.col("order_number"))).alias("late_orders"),
+        F.count(F.when(F.col("__allocated"), F.lit(1))).alias("allocated_rows"),
+    )
 
 
 def driver_load_report(handoff: DataFrame, prepared_fleet: DataFrame) -> DataFrame:
