@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.functions.joins import null_safe_join
+from dropwise.functions.running import sum_or_null, previous_row, running_sum
 from dropwise.operators import vendors as vendors_sql
 
 ROLLUP_MAX = ("net_volume", "hub", "order_placed_date", "customer_id", "new_vendor_id", "weight_bucket", "distance_category", "zip_code")
@@ -47,23 +48,21 @@ def delayed_order_rollup(alloc: DataFrame, customers: DataFrame) -> DataFrame:
     return with_zip.groupBy("order_number").agg(*[F.max(c).alias(c) for c in ROLLUP_MAX])
 
 
-def _sum_or_null(a, b):
-    """SQL running-sum composition: NULL only when both parts are NULL."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-
-
 def order_load_sequence(rollup: DataFrame) -> DataFrame:
     """Running volumes within each hub and across the day's hubs, per (day, vendor).
 
     The day's running volume is the hub's running volume plus the totals of the
-    hubs before it, taken from a small per-hub table. So the sort runs per
-    (day, vendor, hub) rather than in one task per (day, vendor).
+    hubs before it, taken from a small per-hub table. The hub's running volume is
+    summed over sub-ranges of volume, so even one very busy hub is spread over
+    many tasks.
     """
-    in_hub = Window.partitionBy(*DAY_VENDOR_HUB).orderBy(
-        F.col("net_volume").asc_nulls_first(), F.col("order_number").asc_nulls_first(), F.col("customer_id").asc_nulls_first()
-    )
-    seq = rollup.withColumns(
-        {"__run": F.sum("net_volume").over(in_hub), "__first": F.row_number().over(in_hub) == 1}
+    seq = running_sum(
+        rollup,
+        list(DAY_VENDOR_HUB),
+        "net_volume",
+        [F.col("order_number").asc_nulls_first(), F.col("customer_id").asc_nulls_first()],
+        "__run",
+        "__first",
     )
     hubs = rollup.groupBy(*DAY_VENDOR_HUB).agg(F.sum("net_volume").alias("__hub_total"))
     hub_order = Window.partitionBy(*DAY_VENDOR).orderBy(F.col("hub").asc_nulls_first())
@@ -74,7 +73,7 @@ def order_load_sequence(rollup: DataFrame) -> DataFrame:
         F.dense_rank().over(hub_order).alias("hub_index"),
     )
     out = null_safe_join(seq, hubs, list(DAY_VENDOR_HUB), "left")
-    day_cum = _sum_or_null(F.col("__offset"), F.col("__run"))
+    day_cum = sum_or_null(F.col("__offset"), F.col("__run"))
     return out.select(
         *rollup.columns,
         F.round(F.col("__run"), 2).cast("decimal(22,2)").alias("hub_cum_volume"),
@@ -206,17 +205,19 @@ def final_allocation(alloc: DataFrame, handoff: DataFrame) -> DataFrame:
 
 
 def driver_change_markers(matched: DataFrame) -> DataFrame:
-    """Previous capacity along the day's sequence, and the running volume where the driver changes."""
-    w = Window.partitionBy(*DAY_VENDOR).orderBy(
-        F.col("hub").asc_nulls_first(), F.col("day_cum_volume").asc_nulls_first(), F.col("order_number")
+    """Previous capacity along the day's sequence, and the running volume where the driver changes.
+
+    The day's sequence runs by hub, then running volume, then order. The previous
+    row is looked up per hub and volume sub-range, so no (day, vendor) sorts in one task.
+    """
+    prev = previous_row(
+        matched, list(DAY_VENDOR), "hub", "day_cum_volume", "order_number", ["driver_id", "cumul_capacity"]
     )
-    prev_driver = F.lag("driver_id").over(w)
-    changed = prev_driver.isNotNull() & F.col("driver_id").isNotNull() & (prev_driver != F.col("driver_id"))
-    return matched.withColumns(
-        {
-            "prev_cumul_capacity": F.lag("cumul_capacity").over(w),
-            "adjusted_capacity": F.when(changed, F.col("day_cum_volume").cast("decimal(22,4)")).otherwise(F.col("cumul_capacity")),
-        }
+    changed = F.col("prev_driver_id").isNotNull() & F.col("driver_id").isNotNull() & (F.col("prev_driver_id") != F.col("driver_id"))
+    return prev.select(
+        *matched.columns,
+        "prev_cumul_capacity",
+        F.when(changed, F.col("day_cum_volume").cast("decimal(22,4)")).otherwise(F.col("cumul_capacity")).alias("adjusted_capacity"),
     )
 
 
