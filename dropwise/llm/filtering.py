@@ -11,6 +11,11 @@ from dropwise.plans.storage import store_table
 BROADCAST_IDS = 4_000_000
 
 
+def sized(side: DataFrame) -> DataFrame:
+    """A stored table of ids to join with: marked for broadcast if it has at most BROADCAST_IDS rows."""
+    return F.broadcast(side) if side.count() <= BROADCAST_IDS else side
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs` without the rows whose doc_id is in `rejected`. A null doc_id is never removed.
 
@@ -18,4 +23,4 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     are; beyond that, both sides are shuffled.
     """
     ids = store_table(rejected.select("doc_id").where("doc_id IS NOT NULL").distinct(), "rejected_documents")
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sized(ids), "doc_id", "left_anti").select(docs.columns)

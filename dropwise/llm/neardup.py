@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.llm.components import connected_components
+from dropwise.llm.filtering import sized
 from dropwise.llm.words import folded, mix, shingle_set, word_hashes
 from dropwise.plans.storage import store_table
 
@@ -18,6 +19,8 @@ BANDS, ROWS = 40, 5
 HASHES = BANDS * ROWS
 STEP = 25
 TILE = 256
+#: Share of equal MinHash values that makes two documents one family. Links reach 0.8, and what they link to a pivot 0.6 or more.
+FAMILY = 0.45
 _FACTORS = np.random.RandomState(3).randint(0, 1 << 31, size=(2, HASHES, 1), dtype=np.int64).astype(np.uint32) | np.uint32(1)
 _SALTS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
@@ -83,96 +86,123 @@ def _signatures(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), dtype=np.uint32).reshape(-1, HASHES)
 
 
-def jaccard_links(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Of candidate pairs (a, b), those whose shingle sets have a Jaccard similarity of at least `threshold`."""
-    least = least_matches(threshold, tolerance)
+def shared_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every set of `a` with every set of `b`."""
+    values = np.concatenate([*a, *b])
+    owner = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in (*a, *b)])
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    several = count[column] > 1
+    owner, column = owner[several], (np.cumsum(count > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    out = np.zeros((len(a), len(b)), dtype=np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        x, y = np.searchsorted(column, (low, low + 4096))
+        has = np.zeros((len(a) + len(b), 4096), dtype=np.float32)
+        has[owner[x:y], column[x:y] - low] = 1
+        out += has[: len(a)] @ has[len(a) :].T
+    return out
+
 
-    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def compare_tiles(ids: np.ndarray, texts: list[str], tile: np.ndarray, i: int, j: int, threshold: float, least: np.ndarray) -> list[tuple[int, int, int]]:
+    """(document, smallest document that links join it to here, number of its links) from the pairs of tile i with tile j."""
+    hashes, starts = word_hashes(map(folded, texts))
+    sets = [shingle_set(hashes[x:y], WIDTH) for x, y in zip(starts, starts[1:])]
+    sizes, signatures = np.array([len(s) for s in sets]), np.stack([signature(s) for s in sets])
+    one, two = np.flatnonzero(tile == i), np.flatnonzero(tile == j)
+    x, y = (g.ravel() for g in np.meshgrid(one, two, indexing="ij"))
+    pick = np.flatnonzero((np.minimum(sizes[x], sizes[y]) >= threshold * np.maximum(sizes[x], sizes[y])) & ((x < y) | (i != j)))
+    alive = [pick[k : k + 8192][still_possible(signatures[x[pick[k : k + 8192]]], signatures[y[pick[k : k + 8192]]], least)] for k in range(0, len(pick), 8192)]
+    alive = np.concatenate(alive) if alive else pick
+    if not len(alive):
+        return []
+    both = shared_shingles([sets[k] for k in one], [sets[k] for k in two]).ravel()[alive]
+    x, y = x[alive], y[alive]
+    linked = both >= threshold * (sizes[x] + sizes[y] - both)
+    x, y = x[linked], y[linked]
+    root = ids.copy()
+    while True:  # all links of a tile at once, until every member has the smallest id that it can reach
+        low = np.minimum(root[x], root[y])
+        before = root.copy()
+        np.minimum.at(root, x, low)
+        np.minimum.at(root, y, low)
+        if (root == before).all():
+            break
+    degree = np.bincount(np.concatenate((x, y)), minlength=len(ids))
+    return [(int(ids[k]), int(root[k]), int(degree[k])) for k in np.flatnonzero(degree)]
+
+
+def _families(entries: DataFrame, sketches: DataFrame) -> DataFrame:
+    """doc_id and family of documents that may have links. Linked documents share a family.
+
+    The most central document of a bucket, which has the most company in its own buckets, is the bucket's pivot.
+    All others are compared to it by their MinHash values, and join its family if about half of these agree.
+    """
+    per_bucket = entries.groupBy("bucket").agg(F.count("*").alias("n"))
+    shared = store_table(entries.join(per_bucket.where("n > 1"), "bucket"), "jaccard_buckets")
+    central = shared.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    ranked = shared.select("bucket", "doc_id").join(central, "doc_id")
+    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("company", F.xxhash64("doc_id"), "doc_id")).alias("pivot")).select("bucket", "pivot.doc_id")
+    pairs = store_table(shared.select("bucket", F.col("doc_id").alias("a")).join(pivots.withColumnRenamed("doc_id", "b"), "bucket").where("a <> b").select("a", "b").distinct(), "jaccard_pivots")
+    used = store_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard_used")
+    signed = store_table(sketches.select("doc_id", "signature").join(sized(used), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "jaccard_signatures")
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.iloc[still_possible(_signatures(batch["sa"]), _signatures(batch["sb"]), least)][["a", "b"]]
-
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            hashes, starts = word_hashes([folded(x), folded(y)])
-            s, t = shingle_set(hashes[: starts[1]], WIDTH), shingle_set(hashes[starts[1] :], WIDTH)
-            both = len(np.intersect1d(s, t, assume_unique=True))
-            out.append(both >= threshold * (len(s) + len(t) - both))
-        return pd.Series(out, dtype=bool)
-
-    side = lambda c, s: sketches.select(F.col("doc_id").alias(c), F.col("signature").alias(s))
-    left = store_table(pairs.join(side("a", "sa"), "a").join(side("b", "sb"), "b").mapInPandas(prune, "a long, b long"), "jaccard_candidates")
-    text = lambda c, t: texts.select(F.col("doc_id").alias(c), F.col("text").alias(t))
-    ids = left.select("a").unionByName(left.select(F.col("b").alias("a"))).distinct().select(F.col("a").alias("doc_id"))
-    texts = store_table(texts.join(ids, "doc_id", "left_semi"), "jaccard_texts")
-    both = left.join(text("a", "ta"), "a").join(text("b", "tb"), "b")
-    return store_table(both.where(F.pandas_udf(similar, "boolean")("ta", "tb")).select("a", "b"), "jaccard_links")
-
-
-def _rest(buckets: DataFrame, sketches: DataFrame, classes: DataFrame, least: np.ndarray, threshold: float) -> DataFrame:
-    """Candidate pairs between different classes within buckets that hold more than a pivot and one other.
-
-    A bucket's members are dealt to tiles, and each pair of tiles is compared in one task, which returns survivors only.
-    """
-    labelled = buckets.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    mixed = labelled.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 2 AND low < high")
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    tile = F.pmod(F.hash("doc_id", F.lit(5)), tiles)
-    paired = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda k: F.struct(F.least(k, "tile").alias("i"), F.greatest(k, "tile").alias("j")))
-    members = labelled.join(mixed.select("bucket", "n"), "bucket").withColumns({"tiles": tiles, "tile": tile}).select("bucket", "doc_id", "class_id", "size", "tile", F.explode(paired).alias("p"))
-    members = members.join(sketches.select("doc_id", "signature"), "doc_id").select("bucket", "p.i", "p.j", "tile", "doc_id", "class_id", "size", "signature")
+                agree = (_signatures(batch["sa"]) == _signatures(batch["sb"])).mean(axis=1)
+                yield batch.loc[agree >= FAMILY, ["a", "b"]]
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        i, j = group["i"].iat[0], group["j"].iat[0]
-        one, two = group[group["tile"] == i], group[group["tile"] == j]
-        x, y = np.meshgrid(np.arange(len(one)), np.arange(len(two)), indexing="ij")
-        a, b = one["doc_id"].to_numpy()[x.ravel()], two["doc_id"].to_numpy()[y.ravel()]
-        s, t = one["size"].to_numpy()[x.ravel()], two["size"].to_numpy()[y.ravel()]
-        wanted = (one["class_id"].to_numpy()[x.ravel()] != two["class_id"].to_numpy()[y.ravel()]) & (np.minimum(s, t) >= threshold * np.maximum(s, t)) & ((a < b) | (i != j))
-        at = np.flatnonzero(wanted)
-        alive = at[still_possible(_signatures(one["signature"])[x.ravel()[at]], _signatures(two["signature"])[y.ravel()[at]], least)] if len(at) else at
-        return pd.DataFrame({"a": np.maximum(a[alive], b[alive]), "b": np.minimum(a[alive], b[alive])})
-
-    return members.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    side = lambda c, s: signed.select(F.col("doc_id").alias(c), F.col("signature").alias(s))
+    close = pairs.join(side("a", "sa"), "a").join(side("b", "sb"), "b").mapInPandas(alike, "a long, b long")
+    return connected_components(close).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
     """Join documents whose sets of five-word shingles have a Jaccard similarity of at least `threshold`.
 
-    Documents with equal sets stand for one another, so copies are never paired. MinHash bands put the others into
-    buckets. Each bucket's members are first compared to one of them, its pivot; a group of near copies becomes a
-    class that way without pairing all its members. Buckets that still hold several classes are then compared
-    throughout. A pair is dropped once the posterior chance that it reaches the threshold falls below `tolerance`,
-    and the others are checked on their whole texts. Classes are the connected components of the links.
+    Documents with equal sets stand for one another, so copies are never paired. MinHash bands bring the others into
+    families (see `_families`), whose members are dealt to tiles of about 256. For each pair of a family's tiles, one task
+    compares the members' MinHash values step by step, drops a pair once the posterior chance that it reaches the
+    threshold falls below `tolerance`, and checks the others on their whole texts. It returns a row for each member,
+    never its pairs. Classes are the connected components of the links.
 
     doc_id has to be an integer. Null and empty texts, and rows with a null doc_id, are classes of their own; texts
     under five words are one shingle; repeated rows fall into one class. Returns doc_id, class_id (the smallest
-    doc_id of the class) and n_links: the links of the document's text to others that were checked and hold.
+    doc_id of the class) and n_links: the number of other shingle sets that the document's set is linked to.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = store_table(texts.mapInPandas(sketch, SKETCH), "jaccard_sketches")
     same = ["size", "first", "second"]
     firsts = sketches.where("size > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("copy_of"))
     members = store_table(sketches.select("doc_id", *same).join(firsts, same, "left").select("doc_id", F.coalesce("copy_of", "doc_id").alias("copy_of")), "jaccard_copies")
-    alone = members.where("doc_id = copy_of").select("doc_id").distinct()
-    unique = store_table(sketches.join(alone, "doc_id", "left_semi").where("size > 0").dropDuplicates(["doc_id"]), "jaccard_unique")
-    texts = texts.where("text IS NOT NULL")
-
-    entries = unique.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "size")).alias("pivot")).where("n > 1")
-    shared = store_table(entries.join(pivots, "bucket").select("bucket", "doc_id", "size", "n", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.size").alias("pivot_size")), "jaccard_buckets")
-    near = F.least("size", "pivot_size") >= threshold * F.greatest("size", "pivot_size")
-    pairs = shared.where("doc_id <> pivot").where(near).select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
-    links = jaccard_links(texts, unique, pairs, threshold, tolerance)
-    classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
-
-    more = _rest(shared.where("n > 2").select("bucket", "doc_id", "size"), unique, classes, least_matches(threshold, tolerance), threshold)
-    more = jaccard_links(texts, unique, more, threshold, tolerance)
-    if not more.isEmpty():
-        links = links.unionByName(more).distinct()
-        classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("copy_of")).groupBy("copy_of").agg(F.count("*").alias("n_links"))
-    return members.join(classes.withColumnRenamed("doc_id", "copy_of"), "copy_of", "left").join(degrees, "copy_of", "left").select(
+    copies = store_table(members.where("doc_id <> copy_of").select("doc_id").distinct(), "jaccard_later_copies")
+    entries = sketches.where("size > 0 AND doc_id IS NOT NULL").select("doc_id", "buckets").join(sized(copies), "doc_id", "left_anti")
+    families = store_table(_families(entries.select("doc_id", F.explode("buckets").alias("bucket")), sketches), "jaccard_families")
+
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    placed = families.join(families.groupBy("family").agg(F.count("*").alias("n")), "family").withColumn("tiles", tiles)
+    placed = store_table(placed.select("doc_id", "family", "tiles", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int").alias("tile")), "jaccard_tiles")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda k: F.struct(F.least(k, "tile").alias("i"), F.greatest(k, "tile").alias("j")))
+    # Small families share tasks; each pair of a large one's tiles has its own.
+    cells = max(1, placed.count() // TILE)
+    cell = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("family"), F.lit(cells))).otherwise(F.xxhash64("family", "p.i", "p.j"))
+    rows = texts.where("text IS NOT NULL").join(sized(placed), "doc_id").withColumn("p", F.explode(pairs))
+    rows = rows.select(cell.alias("cell"), "family", "p.i", "p.j", "tile", "doc_id", "text")
+    least = least_matches(threshold, tolerance)
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.drop_duplicates(["family", "i", "j", "doc_id"]).sort_values(["family", "i", "j"], kind="stable")
+        key = cell[["family", "i", "j"]].to_numpy()
+        cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(key)]
+        ids, tile, texts = cell["doc_id"].to_numpy(), cell["tile"].to_numpy(), cell["text"].tolist()
+        found = [r for a, b in zip(cuts, cuts[1:]) for r in compare_tiles(ids[a:b], texts[a:b], tile[a:b], key[a][1], key[a][2], threshold, least)]
+        return pd.DataFrame(found, columns=["doc_id", "root", "n_links"])
+
+    links = store_table(rows.groupBy("cell").applyInPandas(compare, "doc_id long, root long, n_links long"), "jaccard_links")
+    classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
+    classes = classes.select(F.col("node").alias("copy_of"), F.col("component").alias("class_id"))
+    degrees = links.groupBy(F.col("doc_id").alias("copy_of")).agg(F.sum("n_links").alias("n_links"))
+    return members.join(classes, "copy_of", "left").join(degrees, "copy_of", "left").select(
         "doc_id", F.coalesce("class_id", "copy_of").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
