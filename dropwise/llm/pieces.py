@@ -22,7 +22,7 @@ from dropwise.plans.storage import store_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 1 << 15
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
 #: Spaces go with the word behind them and a line break stands alone. `Vocabulary` checks that no piece spans two of these.
 SEGMENT = re.compile(r"\n| *[^ \n]+| +")
 _OUT = float("-inf")
@@ -51,6 +51,9 @@ class Vocabulary:
                 self.texts.append(piece)
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for s, _ in self.pieces.values()) - 10
+        #: Score of every piece, and 0 for other beginnings of pieces. A piece's own 0 becomes the next lower number.
+        self.scores = {p[:k]: 0.0 for p in self.pieces for k in range(1, len(p))}
+        self.scores |= {p: s or -5e-324 for p, (s, _) in self.pieces.items()}
         if any(len(SEGMENT.findall(p)) > 1 for p in self.pieces):
             raise ValueError("a piece of this vocabulary spans two words")
         self.cache: dict[str, tuple[int, ...]] = {}
@@ -59,16 +62,18 @@ class Vocabulary:
         """Best score of reaching each position of the text, and where its last piece begins; pieces begin before `starts`."""
         n = len(text)
         best, back = [0.0] + [_OUT] * n, [0] * (n + 1)
-        pieces, longest = self.pieces, self.longest
+        scores = self.scores.get
         for a in range(n if starts is None else min(n, starts)):
             here = best[a]
             if here == _OUT:
                 continue
-            for b in range(a + 1, min(n, a + longest) + 1):
-                found = pieces.get(text[a:b])
-                score = here + found[0] if found else here + self.unknown if b == a + 1 else _OUT
-                if score > best[b]:
-                    best[b], back[b] = score, a
+            b = a + 1
+            if not scores(text[a]) and here + self.unknown > best[b]:
+                best[b], back[b] = here + self.unknown, a
+            while b <= n and (score := scores(text[a:b])) is not None:
+                if score and here + score > best[b]:
+                    best[b], back[b] = here + score, a
+                b += 1
         return best, back
 
     def _segment(self, text: str) -> tuple[int, ...]:
@@ -179,8 +184,11 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = _loaded(vocabulary, key)
         for texts in batches:
-            ids = [None if t is None else own.encode(" " + t) if t else [] for t in texts]
-            same = [i is None or own.decode(i)[1:] == t for i, t in zip(ids, texts, strict=True)]
+            ids, same = [], []
+            for t in texts:
+                found = own.encode(" " + t) if t else []
+                ids.append(None if t is None else np.array(found, dtype=np.int32))
+                same.append(not t or own.decode(found)[1:] == t)
             yield pd.DataFrame({"n_pieces": [0 if i is None else len(i) for i in ids], "ids": ids, "same_text": same})
 
     result = "n_pieces long, ids array<int>, same_text boolean"

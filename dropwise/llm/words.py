@@ -16,7 +16,7 @@ _IS_SPACE[list(_SPACE)] = True
 _RADIX = 0x9E3779B97F4A7C15
 _INVERSE = pow(_RADIX, -1, 1 << 64)
 _BYTE_CODES = np.random.RandomState(7).randint(1, 1 << 62, size=256, dtype=np.uint64)
-_CHUNK = 1 << 20
+_CHUNK = 1 << 17
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -57,7 +57,7 @@ def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of the texts, and where each text's words begin (one entry more than texts).
 
     Hashes depend on the word's bytes alone, so tasks and runs agree on them. Memory beyond the result is
-    bounded by chunks of about a megabyte, unless a single word is longer.
+    bounded by chunks of _CHUNK bytes, unless a single word is longer.
     """
     texts = list(texts)
     joined = b" ".join(texts) + b" "
