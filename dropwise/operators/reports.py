@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
-from dropwise.functions.numeric import mean_of_cents, round2
+from dropwise.functions.numeric import mean_of_cents, mean_of_means, mean_parts, share_of
 from dropwise.operators import drivers as drivers_sql
 from dropwise.operators import rfm as rfm_sql
 
@@ -39,7 +39,7 @@ def order_costs(lines: DataFrame, products: DataFrame, settings: Settings = DEFA
         F.round(F.col("order_price") * rate, 2).cast("decimal(22,2)").alias("opportunity_cost"),
         F.when(F.col("__orig_n") > 0, F.col("__orig_sum").cast("double") / F.col("__orig_n")).alias("orig_order_delivery_price"),
         # exact mean kept alongside for the per-zip averages
-        F.when(F.col("__orig_n") > 0, F.col("__orig_sum").cast("decimal(38,18)") / F.col("__orig_n").cast("decimal(20,0)")).alias("__orig_exact"),
+        mean_parts("__orig_sum", "__orig_n").alias("__orig_exact"),
         "new_order_delivery_price",
         "zip_code",
     )
@@ -48,11 +48,11 @@ def order_costs(lines: DataFrame, products: DataFrame, settings: Settings = DEFA
 def _cost_averages(per_order: DataFrame, keys: list[str], count_expr) -> DataFrame:
     agg = per_order.groupBy(*keys).agg(
         count_expr.alias("order_count"),
-        F.avg("__orig_exact").alias("__init"),
+        mean_of_means("__orig_exact").alias("__init"),
         F.sum("new_order_delivery_price").alias("__fin_sum"),
         F.count("new_order_delivery_price").alias("__fin_n"),
     )
-    init = round2(F.col("__init"))
+    init = F.col("__init")
     fin = mean_of_cents("__fin_sum", "__fin_n")
     return agg.select(
         *keys,
@@ -69,11 +69,11 @@ def zip_cost_savings(costs: DataFrame) -> DataFrame:
         F.count_distinct("order_number").alias("order_count"),
         F.sum("opportunity_cost").alias("__opp_sum"),
         F.count("opportunity_cost").alias("__opp_n"),
-        F.avg("__orig_exact").alias("__init"),
+        mean_of_means("__orig_exact").alias("__init"),
         F.sum("new_order_delivery_price").alias("__fin_sum"),
         F.count("new_order_delivery_price").alias("__fin_n"),
     )
-    init = round2(F.col("__init"))
+    init = F.col("__init")
     fin = mean_of_cents("__fin_sum", "__fin_n")
     return agg.select(
         "zip_code",
@@ -97,9 +97,7 @@ def _per_order_cost(final: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("orig_order_delivery_price").alias("__s"),
         F.count("orig_order_delivery_price").alias("__n"),
         F.max("new_order_delivery_price").alias("new_order_delivery_price"),
-    ).withColumn(
-        "__orig_exact", F.when(F.col("__n") > 0, F.col("__s").cast("decimal(38,18)") / F.col("__n").cast("decimal(20,0)"))
-    )
+    ).withColumn("__orig_exact", mean_parts("__s", "__n"))
 
 
 def cost_per_order_summary(final: DataFrame) -> DataFrame:
@@ -115,9 +113,7 @@ def daily_cost_savings(final: DataFrame) -> DataFrame:
         F.count("orig_order_delivery_price").alias("__n"),
         F.max("new_order_delivery_price").alias("new_order_delivery_price"),
         F.max("order_placed_date").alias("order_placed_date"),
-    ).withColumn(
-        "__orig_exact", F.when(F.col("__n") > 0, F.col("__s").cast("decimal(38,18)") / F.col("__n").cast("decimal(20,0)"))
-    )
+    ).withColumn("__orig_exact", mean_parts("__s", "__n"))
     return _cost_averages(per, ["order_placed_date"], F.count(F.lit(1)))
 
 
@@ -131,10 +127,7 @@ def zip_delay_spend_share(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.avg(F.when(late, F.col("delay"))).alias("avg_delay"),
         F.count(F.when(late, F.lit(1))).alias("__late_lines"),
     )
-    share = F.when(
-        F.col("total_spending") != 0,
-        F.round(F.col("delay_spending").cast("decimal(38,8)") / F.col("total_spending"), 2),
-    ).cast("decimal(10,2)")
+    share = share_of("delay_spending", "total_spending")
     return agg.where(F.col("__late_lines") > 0).select(
         "zip_code", "delay_spending", "total_spending", "avg_delay", share.alias("delay_spend_share")
     )

@@ -48,6 +48,39 @@ def test_cents_rounding_halves_away_from_zero(spark):
     assert got == [D("0.01"), D("-0.01"), D("0.02"), None]
 
 
+def test_means_of_order_means_are_rounded_once(spark):
+    """Three orders of three lines cost 3.01 in all and one 3.03, so their mean is exactly 1.005."""
+    day = dt.date(2023, 3, 1)
+    rows = [(o, "P", 2, 1, D("1.00") if k < 2 else D("1.01") if o < 4 else D("1.03"), D("1.00"), "A", day) for o in (1, 2, 3, 4) for k in range(3)]
+    lines = spark.createDataFrame(rows, PRIO_SCHEMA + ", order_placed_date date")
+    per_zip = reports.zip_cost_savings(reports.order_costs(lines, _products(spark, {"P": "1"}))).collect()[0]
+    by_status, by_day = reports.cost_per_order_summary(lines).collect()[0], reports.daily_cost_savings(lines).collect()[0]
+    for r in (per_zip, by_status, by_day):
+        assert (r["avg_initial_cost"], r["avg_final_cost"], r["avg_savings"]) == (D("1.01"), D("1.00"), D("0.01"))
+
+
+def test_exact_means_against_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    from dropwise.functions.numeric import mean_of_means, mean_parts
+
+    rng = random.Random(5)
+    rows = [(k, D(rng.randrange(-500 if k % 5 == 0 else 0, 900 if k % 5 else 1)) / 100, rng.choice([1, 2, 3, 6, 7])) for k in range(200) for _ in range(rng.randrange(1, 7))]
+    df = spark.createDataFrame(rows, "k long, s decimal(22,2), n long").withColumn("m", mean_parts("s", "n"))
+    got = {r["k"]: r["mean"] for r in df.groupBy("k").agg(mean_of_means("m").alias("mean")).collect()}
+    for k in got:
+        means = [Fraction(s) / n for i, s, n in rows if i == k]
+        cents = sum(means) / len(means) * 100
+        assert got[k] * 100 == (int(abs(cents) + Fraction(1, 2)) * (1 if cents >= 0 else -1)), k
+
+
+def test_spend_share_is_rounded_once(spark):
+    prod = _products(spark, {"L": "3349999.97", "T": "6650000.03"})
+    lines = spark.createDataFrame([(1, "L", 3, 1, None, None, "Z"), (2, "T", 0, 0, None, None, "Z")], PRIO_SCHEMA)
+    assert reports.zip_delay_spend_share(lines, prod).collect()[0]["delay_spend_share"] == D("0.33")
+
+
 def test_delay_spend_share_and_driver_counts(spark):
     prod = _products(spark, {"L": "100", "T": "200"})
     lines = spark.createDataFrame(
