@@ -191,15 +191,19 @@ class DeliveryFlow:
         final = self.final_allocation if final is None else final
         return reports.priority_zip_shipments(final, self.inputs.customers, self.priority_zips)
 
+    def priority_zip_allocation(self) -> DataFrame:
+        """Lines of the priority zips with their vendors: all that cost and delay reports need, without the drivers."""
+        return self.priority_zip_shipments(self.vendor_allocation_reused)
+
     def order_costs(self, prio: DataFrame | None = None) -> DataFrame:
-        prio = self.priority_zip_shipments() if prio is None else prio
+        prio = self.priority_zip_allocation() if prio is None else prio
         return reports.order_costs(prio, self.inputs.products, self.settings)
 
     def zip_cost_savings(self, prio: DataFrame | None = None) -> DataFrame:
         return reports.zip_cost_savings(self.order_costs(prio))
 
     def zip_delay_spend_share(self, prio: DataFrame | None = None) -> DataFrame:
-        prio = self.priority_zip_shipments() if prio is None else prio
+        prio = self.priority_zip_allocation() if prio is None else prio
         return reports.zip_delay_spend_share(prio, self.inputs.products)
 
     def zip_company_delay(self) -> DataFrame:

@@ -274,11 +274,11 @@ def daily_driver_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cost_per_order_summary(spark: SparkSession, base: str) -> DataFrame:
-    return reports.cost_per_order_summary(DeliveryFlow(spark, base).final_allocation)
+    return reports.cost_per_order_summary(DeliveryFlow(spark, base, reuse=False).vendor_allocation)
 
 
 def daily_cost_savings(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_cost_savings(DeliveryFlow(spark, base).final_allocation)
+    return reports.daily_cost_savings(DeliveryFlow(spark, base, reuse=False).vendor_allocation)
 
 
 def vendor_volume_shift(spark: SparkSession, base: str) -> DataFrame:

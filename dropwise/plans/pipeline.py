@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dropwise.config import DEFAULTS, Settings
 from dropwise.operators import drivers, enrich, reports, rfm, vendors
-from dropwise.plans.storage import completed_attempt, store, work_root
+from dropwise.plans.storage import completed_attempt, input_mark, store, work_root
 from dropwise.sources import feed
 from dropwise.sources.tables import Inputs
 
@@ -45,7 +45,8 @@ class Run:
         self.inputs = Inputs(spark, base)
         self.settings = settings
         if run_dir is None:
-            tag = hashlib.sha1(base.encode()).hexdigest()[:12]
+            # New input files or settings start a new run; the same ones resume the run that they began.
+            tag = hashlib.sha1(f"{base}\n{settings}\n{input_mark(spark, base)}".encode()).hexdigest()[:12]
             run_dir = f"{work_root(spark)}/dropwise/runs/{tag}"
         self.run_dir = run_dir.rstrip("/")
         self.computed: list[str] = []
@@ -77,16 +78,12 @@ class Run:
         if stop_after == "priority_zips":
             return None
 
-        split_cache: dict = {}
-
         def split():
-            if "split" not in split_cache:
-                base_lines = enrich.enriched_lines(lines, i.products, i.customers, i.distances, i.fleet, i.rate_card, s)
-                split_cache["split"] = vendors.delay_split(base_lines)
-            return split_cache["split"]
+            return vendors.delay_split(enrich.enriched_lines(lines, i.products, i.customers, i.distances, i.fleet, i.rate_card, s))
 
+        late_split = self.stage("delay_split", split)
         offers = enrich.rate_card_enrich(i.rate_card, s)
-        alloc = self.stage("vendor_allocation", lambda: vendors.allocate_vendors(split(), offers, s))
+        alloc = self.stage("vendor_allocation", lambda: vendors.allocate_vendors(late_split, offers, s))
         if stop_after == "vendor_allocation":
             return None
 
@@ -104,8 +101,8 @@ class Run:
         self.stage("net_cost_savings", lambda: reports.net_cost_savings(per_zip))
 
         def zip_delay():
-            faulty = vendors.company_fault_orders(split())
-            company = vendors.company_fault_shipments(split(), faulty)
+            faulty = vendors.company_fault_orders(late_split)
+            company = vendors.company_fault_shipments(late_split, faulty)
             share = reports.zip_delay_spend_share(prio_lines, i.products)
             return reports.zip_delay_report(share, reports.zip_company_delay(company, i.customers, prio))
 

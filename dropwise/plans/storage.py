@@ -21,14 +21,16 @@ SUBDIR = "dropwise"
 def work_root(spark: SparkSession) -> str:
     """The shared work folder of this session (a fresh local folder for a local session without one)."""
     sc = spark.sparkContext
-    root = spark.conf.get(ROOT_CONF, None) or sc.getCheckpointDir()
+    root = spark.conf.get(ROOT_CONF, None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]  # Spark adds a folder for each session
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {ROOT_CONF} to a folder shared by the cluster")
         # The setting is fixed once the session runs, so a local session without it
         # gets its checkpoint folder through the context instead.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="dropwise-"))
-        root = sc.getCheckpointDir()
+        root = sc.getCheckpointDir().rsplit("/", 1)[0]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -52,6 +54,16 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def input_mark(spark: SparkSession, path: str) -> str:
+    """Text that changes when files below ``path`` are added, removed or rewritten."""
+    fs, p = _fs(spark, path)
+    files, found = (fs.listFiles(p, True) if fs.exists(p) else None), []
+    while files is not None and files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one write of table ``name``."""
     stamp = time.strftime("%Y%m%dT%H%M%S")

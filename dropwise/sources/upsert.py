@@ -1,43 +1,44 @@
 """Merging feed batches into a stored current-lines table by AWB.
 
-The table is a Parquet dataset partitioned by ``version``. Merging a batch
-writes the merged result as the next version (an atomic, committed write), and
-readers use the highest committed version. A batch row older than the stored
-version of its AWB changes nothing, repeats change nothing, and re-merging the
-same batch yields an identical new version, so merges are idempotent and their
-result does not depend on how rows are split into batches.
+Every merge writes the whole result as the table's next version, to a folder of
+its own, and readers use the newest version whose write was completed. A batch
+row older than the stored version of its AWB changes nothing, repeats change
+nothing, and re-merging the same batch yields an identical new version, so merges
+are idempotent and their result does not depend on how rows are split into
+batches. Batches may be empty.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dropwise.plans.storage import exists
+from dropwise.plans.storage import child_dirs, exists, store
 from dropwise.sources import feed
 
 
-def _latest_version(spark: SparkSession, table: str) -> int | None:
-    if not exists(spark, table):
-        return None
-    row = spark.read.parquet(table).agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+def _newest(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """Number and folder of the newest completed version."""
+    for folder in reversed(child_dirs(spark, table)):
+        if exists(spark, f"{folder}/_SUCCESS"):
+            return int(folder.rsplit("/", 1)[1].split("-")[1]), folder
+    return None
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current lines stored at ``table`` (its newest committed version)."""
-    v = _latest_version(spark, table)
-    return spark.read.parquet(table).where(F.col("version") == v).select(*feed.LINE_COLUMNS)
+    """The current lines stored at ``table``."""
+    newest = _newest(spark, table)
+    if newest is None:
+        raise FileNotFoundError(f"no completed version of {table}")
+    return spark.read.parquet(newest[1])
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
     """Merge raw feed rows into the table; returns the new version number."""
-    v = _latest_version(spark, table)
-    incoming = feed.current_lines(batch)
-    if v is None:
-        merged, nxt = incoming, 0
-    else:
-        merged = feed.latest_versions(read_current(spark, table).unionByName(incoming))
-        nxt = v + 1
-    merged.select(*feed.LINE_COLUMNS).withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(table)
-    return nxt
+    newest = _newest(spark, table)
+    merged, number = feed.current_lines(batch), 0
+    if newest is not None:
+        merged, number = feed.latest_versions(spark.read.parquet(newest[1]).unionByName(merged)), newest[0] + 1
+    store(merged.select(*feed.LINE_COLUMNS), f"{table}/version-{number:012d}-{uuid.uuid4().hex}")
+    return number

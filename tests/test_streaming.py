@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dropwise.operators import enrich, vendors
 from dropwise.sources import feed, upsert
 from dropwise.sources.tables import Inputs, read_table
-from dropwise.streaming import feed_stream
+from dropwise.streaming import feed_stream, store
 
 
 def _rows(df):
@@ -39,6 +39,32 @@ def test_upsert_batches_equal_current_lines(spark, sf0001, tmp_path):
     assert _rows(upsert.read_current(spark, table)) == _rows(feed.current_lines(raw))
 
 
+def test_upsert_takes_empty_batches_and_ignores_partial_writes(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "shipments")
+    table = str(tmp_path / "lines")
+    upsert.merge_batch(spark, table, raw.where("false"))
+    assert upsert.read_current(spark, table).count() == 0
+    upsert.merge_batch(spark, table, raw)
+    # what a crash would leave: a newer version with some of its files and no mark of completion
+    partial = tmp_path / "lines" / f"version-{9:012d}-partial"
+    raw.limit(5).write.parquet(str(partial))
+    (partial / "_SUCCESS").rename(tmp_path / "mark")
+    upsert.merge_batch(spark, table, raw.where("false"))
+    assert _rows(upsert.read_current(spark, table)) == _rows(feed.current_lines(raw))
+
+
+def test_store_reads_one_completed_attempt_per_batch(spark, tmp_path):
+    path = str(tmp_path / "store")
+    assert store.read(spark, path) is None
+    store.append(spark.range(3), path, 0)
+    store.append(spark.range(3), path, 0)
+    store.append(spark.range(10, 12), path, 1)
+    partial = tmp_path / "store" / f"batch-{2:012d}-partial"
+    spark.range(99, 100).withColumn(store.BATCH, F.lit(2).cast("long")).write.parquet(str(partial))
+    (partial / "_SUCCESS").rename(tmp_path / "mark")
+    assert sorted(r["id"] for r in store.read(spark, path).collect()) == [0, 1, 2, 10, 11]
+
+
 def _land(raw, landing, n):
     for i, p in enumerate(_split_by_time(raw, n)):
         p.coalesce(1).write.parquet(os.path.join(landing, f"part-{i:03d}"))
@@ -78,3 +104,23 @@ def test_stream_vendor_reallocation(spark, sf0001, tmp_path):
     base = enrich.enriched_lines(feed.current_lines(raw), i.products, i.customers, i.distances, i.fleet, i.rate_card)
     expect = vendors.allocate_vendors(vendors.delay_split(base), enrich.rate_card_enrich(i.rate_card))
     assert _rows(got.select(*expect.columns)) == _rows(expect)
+
+
+def test_a_correction_moves_a_line_to_another_order(spark, sf0001, tmp_path):
+    """Made-up corrections: a line of order a goes to order b, then another line of order a is sent again."""
+    raw = read_table(spark, sf0001, "shipments")
+    a, b = [r["order_number"] for r in raw.groupBy("order_number").agg(F.count_distinct("awb_number").alias("n")).where("n > 1").orderBy("order_number").limit(2).collect()]
+    first = raw.where(F.col("order_number").isin(a, b))
+    awbs = [r["awb_number"] for r in first.where(F.col("order_number") == a).select("awb_number").distinct().orderBy("awb_number").collect()]
+    later = lambda days: F.expr(f"recorded_at + INTERVAL {days} DAYS")
+    moved = first.where(F.col("awb_number") == awbs[0]).withColumns({"order_number": F.lit(b).cast("long"), "recorded_at": later(900)})
+    again = first.where(F.col("awb_number") == awbs[1]).withColumn("recorded_at", later(901))
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    for k, part in enumerate((first, moved, again)):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"part-{k}"))
+        feed_stream.vendor_reallocation_stream(spark, f"{landing}/*", table, str(tmp_path / "ckpt"), sf0001)
+    i = Inputs(spark, sf0001)
+    lines = feed.current_lines(first.unionByName(moved).unionByName(again))
+    base = enrich.enriched_lines(lines, i.products, i.customers, i.distances, i.fleet, i.rate_card)
+    expect = vendors.allocate_vendors(vendors.delay_split(base), enrich.rate_card_enrich(i.rate_card))
+    assert _rows(feed_stream.read_vendor_allocation(spark, table).select(*expect.columns)) == _rows(expect)
