@@ -38,9 +38,9 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
         ids, texts = batch["doc_id"].tolist(), batch["text"].tolist()
         for at in range(0, len(ids), 500):
+            rows = []
             hashes, starts = word_hashes(map(folded, texts[at : at + 500]))
             for k, doc_id in enumerate(ids[at : at + 500]):
                 s = shingle_set(hashes[starts[k] : starts[k + 1]], WIDTH)
@@ -53,7 +53,7 @@ def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     bands = mix(bands * np.uint64(31) + sig[r::ROWS] + _SALTS)
                 first, second = (int(x) for x in np.array([s.sum(), mix(s).sum()], dtype=np.uint64).view(np.int64))
                 rows.append((doc_id, len(s), first, second, sig.tobytes(), bands.view(np.int64)))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in SKETCH.split(", ")])
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in SKETCH.split(", ")])
 
 
 def least_matches(threshold: float, tolerance: float) -> np.ndarray:

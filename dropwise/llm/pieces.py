@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,10 @@ from dropwise.plans.storage import store_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 1 << 15
-CACHE_WORDS = 250_000
+CACHE_WORDS = 150_000
+SPACE = "▁"
+#: Pieces with lower scores are there for other algorithms; here they rank just below all others.
+UNUSABLE = -1e8
 #: Spaces go with the word behind them and a line break stands alone. `Vocabulary` checks that no piece spans two of these.
 SEGMENT = re.compile(r"\n| *[^ \n]+| +")
 _OUT = float("-inf")
@@ -33,22 +37,30 @@ class Vocabulary:
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
-        model = SentencePieceProcessor(model_file=model_file)
+        with open(model_file, "rb") as f:
+            model = ModelProto.FromString(f.read())
+        kinds = ModelProto.SentencePiece
+        usual = min(p.score for p in model.pieces if p.type == kinds.NORMAL and p.score > UNUSABLE)
         self.texts: list[str | int | None] = []
         self.pieces: dict[str, tuple[float, int]] = {}
         self.bytes = [0] * 256
-        for i in range(model.get_piece_size()):
-            piece = model.id_to_piece(i)
-            if model.is_byte(i):
-                self.bytes[int(piece[1:-1], 16)] = i
-                self.texts.append(int(piece[1:-1], 16))
-            elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
-                self.texts.append(None)
+        for i, piece in enumerate(model.pieces):
+            if piece.type == kinds.BYTE:
+                self.bytes[int(piece.piece[1:-1], 16)] = i
+                self.texts.append(int(piece.piece[1:-1], 16))
+            elif piece.type in (kinds.NORMAL, kinds.USER_DEFINED):
+                piece.type = kinds.NORMAL
+                piece.score = max(piece.score, usual - 1)
+                self.texts.append(piece.piece.replace(SPACE, " "))
+                self.pieces[self.texts[-1]] = (piece.score, i)
             else:
-                piece = piece.replace("▁", " ")
-                self.pieces[piece] = (model.get_score(i), i)
-                self.texts.append(piece)
+                self.texts.append(None)
+        #: Finds the best path through single words, by the scores and without changing the text.
+        model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+        model.normalizer_spec.CopyFrom(NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=True))
+        self.words = SentencePieceProcessor(model_proto=model.SerializeToString())
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for s, _ in self.pieces.values()) - 10
         #: Score of every piece, and 0 for other beginnings of pieces. A piece's own 0 becomes the next lower number.
@@ -87,19 +99,16 @@ class Vocabulary:
         return tuple(reversed(out))
 
     def encode(self, text: str) -> list[int]:
-        """Piece ids of the best segmentation of a text; the first of equally good paths is taken."""
-        out: list[int] = []
-        cache = self.cache
-        for word in SEGMENT.findall(text):
-            ids = cache.get(word)
-            if ids is None:
-                ids = self._segment(word)
-                if len(cache) >= CACHE_WORDS:
-                    cache.clear()
-                if len(word) < 100:
-                    cache[word] = ids
-            out += ids
-        return out
+        """Piece ids of a best segmentation of a text."""
+        words, cache = SEGMENT.findall(text), self.cache
+        new = [w for w in set(words) if w not in cache]
+        if len(cache) + len(new) > CACHE_WORDS:
+            cache.clear()
+            new = list(set(words))
+        plain = [w for w in new if SPACE not in w and "\0" not in w]
+        cache.update(zip(plain, self.words.encode(plain, num_threads=1), strict=True))
+        cache.update((w, self._segment(w)) for w in new if w not in cache)
+        return list(chain.from_iterable(map(cache.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         parts, raw = [], bytearray()
@@ -114,7 +123,7 @@ class Vocabulary:
         return "".join(parts) + raw.decode("utf-8", "replace")
 
     def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best score through the first `size` characters, by characters skipped on entry and read beyond the end.
+        """Relative score of the best path through the first `size` characters, by characters skipped on entry and read beyond the end.
 
         `text` also holds the characters after the chunk, as far as a piece can reach.
         """
@@ -133,8 +142,7 @@ class Vocabulary:
                 out[i] = ends(i)
             return out
         first, last = starts[1], starts[-1]
-        middle = sum(self.path(w)[0][-1] for w in SEGMENT.findall(text[first:last]))
-        tail = np.array(ends(last)) + middle
+        tail = np.array(ends(last))  # all paths share what lies between the two, so it is left out
         for i in range(min(states, first + 1)):
             out[i] = self.path(text[i:first])[0][-1] + tail
         return out
@@ -181,19 +189,21 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
     key = f"{model_file}"
     reach = vocabulary.longest - 1
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = _loaded(vocabulary, key)
-        for texts in batches:
-            ids, same = [], []
-            for t in texts:
-                found = own.encode(" " + t) if t else []
-                ids.append(None if t is None else np.array(found, dtype=np.int32))
-                same.append(not t or own.decode(found)[1:] == t)
-            yield pd.DataFrame({"n_pieces": [0 if i is None else len(i) for i in ids], "ids": ids, "same_text": same})
-
-    result = "n_pieces long, ids array<int>, same_text boolean"
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                ids, same = [], []
+                for t in part["text"]:
+                    found = own.encode(" " + t) if t else []
+                    ids.append(None if t is None else np.array(found, dtype=np.int32))
+                    same.append(not t or own.decode(found)[1:] == t)
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_pieces": [0 if i is None else len(i) for i in ids], "ids": ids, "same_text": same})
+
+    result = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_pieces long, ids array<int>, same_text boolean").fields])
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
-    short = docs.where(~is_long).select("doc_id", F.pandas_udf(encode, result)("text").alias("e")).select("doc_id", "e.*")
+    short = docs.where(~is_long).select("doc_id", "text").mapInPandas(encode, result)
 
     whole = F.concat(F.lit(" "), F.col("text"))
     cuts = F.sequence(F.lit(0), F.ceil((F.length("text") + 1) / chunk).cast("int") - 1)
