@@ -136,3 +136,15 @@ def test_global_rank_matches_sql_rank(spark):
     for i, v in rows:
         expect = len(known) + 1 if v is None else 1 + sum(1 for x in known if x > v)
         assert got[i] == expect
+
+
+def test_segment_scores_are_quintiles_of_customers_with_ties(spark):
+    from dropwise.operators import segments
+
+    # ten customers; the last six have equally many orders, and one more customer has no ranks
+    rows = [(k, k, min(k, 5), 11 - k) for k in range(1, 11)] + [(11, None, None, None)]
+    df = spark.createDataFrame(rows, "customer_id long, recency_rank long, frequency_rank long, monetary_rank long")
+    got = {r["customer_id"]: (r["r_score"], r["f_score"], r["m_score"]) for r in segments.rfm_scores_1_to_5(df).collect()}
+    assert [got[k][0] for k in range(1, 11)] == [5, 5, 4, 4, 3, 3, 2, 2, 1, 1]
+    assert [got[k][1] for k in range(1, 11)] == [5, 5, 4, 4, 3, 3, 3, 3, 3, 3]
+    assert got[10][2] == 5 and got[1][2] == 1 and got[11] == (None, None, None)
