@@ -6,6 +6,9 @@ their piece ids. Every stage's result is stored before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +21,36 @@ from dropwise.llm.queries import trusted_documents
 from dropwise.llm.rules import judge_quality
 from dropwise.plans.storage import store_table
 
+#: Rows that Spark hands to a Python worker at once. Of whole texts, its usual 10,000 would fill an executor's memory.
+TEXTS_AT_ONCE = 1000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have the session send at most TEXTS_AT_ONCE rows at a time. It keeps that setting, as the result is computed later."""
+
+    @wraps(stage)
+    def with_setting(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+        return stage(spark, docs, folder)
+
+    return with_setting
+
 
+@in_small_batches
 def keep_fluent(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is unlike trusted text."""
     return without(docs, judge_perplexity(docs, trusted_documents(spark, folder)).where("NOT kept"))
 
 
+@in_small_batches
 def keep_well_formed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are odd for their language and source."""
     return without(docs, judge_quality(docs).where("NOT kept"))
 
 
+@in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every class of near copies; of rows with one doc_id, keep one."""
     classes = store_table(near_duplicates(docs), "document_classes")
@@ -37,11 +59,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return without(docs, classes.where(F.col("doc_id") != F.col("class_id")))
 
 
+@in_small_batches
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     return without(docs, find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Turn the remaining documents into piece ids."""
     return encode_documents(docs)
