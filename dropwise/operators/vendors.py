@@ -48,52 +48,64 @@ def vendor_fault_shipments(split: DataFrame, orders: DataFrame) -> DataFrame:
     return late.join(orders, "order_number", "left_anti").select(*late.columns)
 
 
-def _feasible(lines: DataFrame, offers: DataFrame, settings: Settings) -> DataFrame:
-    """Each line with every feasible offer on its lane (one NULL row when none).
+def _with_menu(lines: DataFrame, offers: DataFrame, *order_by: str) -> DataFrame:
+    """Add `menu`: the ranked offers on each line's lane that keep its promise, NULL when there are none.
 
-    The rate card is a small reference table; Spark broadcasts it when its size
-    check allows, and otherwise shuffles both sides by lane.
+    Offers are ranked by the columns `order_by` (low first, but for the rating) and gathered once per lane, so lines are
+    never multiplied by offers. A menu holds at most the rate card's rows of one lane.
     """
-    o = offers.select(
-        F.col("weight_bucket").alias("__wb"),
-        F.col("distance_category").alias("__dc"),
+    order = [F.col(c).desc_nulls_last() if c == "vendor_rating" else F.col(c).asc_nulls_first() for c in order_by]
+    lane = Window.partitionBy("weight_bucket", "distance_category").orderBy(*order)
+    offer = F.struct(
+        F.dense_rank().over(lane).alias("rank"),
         F.col("vendor_id").alias("new_vendor_id"),
         F.col("price_per_delivery").alias("new_order_delivery_price"),
         F.col("lead_time").alias("new_vendor_lead_time"),
-        F.col("vendor_rating").alias("__rating"),
     )
-    cond = (
-        (lines["weight_bucket"] == o["__wb"])
-        & (lines["distance_category"] == o["__dc"])
-        & (lines["promised_lead_time"] >= o["new_vendor_lead_time"])
+    menus = (
+        offers.select(F.col("weight_bucket").alias("__wb"), F.col("distance_category").alias("__dc"), offer.alias("offer"))
+        .groupBy("__wb", "__dc")
+        .agg(F.collect_list("offer").alias("menu"))
     )
-    return lines.join(o, cond, "left").drop("__wb", "__dc")
+    on_lane = (lines["weight_bucket"] == menus["__wb"]) & (lines["distance_category"] == menus["__dc"])
+    feasible = F.filter("menu", lambda o: o["new_vendor_lead_time"] <= F.col("promised_lead_time"))
+    joined = lines.join(menus, on_lane, "left").withColumn("menu", feasible)
+    return joined.select(*lines.columns, F.when(F.size("menu") > 0, F.col("menu")).alias("menu"))
 
 
-def _best(cands: DataFrame, order_by: list) -> DataFrame:
-    w = Window.partitionBy("order_number", "awb_number").orderBy(*order_by)
-    return cands.withColumn("__rk", F.dense_rank().over(w)).where("__rk = 1").drop("__rk", "__rating")
+def _take_best(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """A row for each best-ranked offer of a line's menu: ties are all kept, a NULL menu gives NULLs, an empty one no row."""
+    least = F.array_min(F.transform("menu", lambda o: o["rank"]))
+    best = F.filter("menu", lambda o: o["rank"] == F.col("least"))
+    none = F.array(F.lit(None))
+    taken = lines.withColumn("least", least).select(*columns, F.explode(F.coalesce(best, none)).alias("offer"))
+    return taken.select(*columns, *[F.col("offer")[c].alias(c) for c in NEW_OFFER])
 
 
 def realloc_company_fault(company: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Best feasible offer per line by price, lead time, then rating; full ties all kept."""
-    cands = _feasible(company, offers, settings)
-    return _best(
-        cands,
-        [
-            F.col("new_order_delivery_price").asc_nulls_first(),
-            F.col("new_vendor_lead_time").asc_nulls_first(),
-            F.col("__rating").desc_nulls_last(),
-        ],
-    ).select(*company.columns, *NEW_OFFER)
+    return _take_best(_with_menu(company, offers, "price_per_delivery", "lead_time", "vendor_rating"), company.columns)
+
+
+def _order_vendors(with_menu: DataFrame) -> DataFrame:
+    """Per order: its distinct feasible vendors, its incumbents, and the incumbents that are feasible on a line they serve.
+
+    Lines on one lane share few different menus, so what is gathered for an order of any size is bounded by the rate card.
+    """
+    vendors = F.coalesce(F.array_distinct(F.transform("menu", lambda o: o["new_vendor_id"])), F.array().cast("array<string>"))
+    served = F.exists("menu", lambda o: o["new_vendor_id"] == F.col("orig_vendor_id"))
+    return with_menu.where("order_number IS NOT NULL").groupBy("order_number").agg(
+        F.array_compact(F.array_distinct(F.flatten(F.collect_set(vendors)))).alias("feasible"),
+        F.collect_set("orig_vendor_id").alias("incumbents"),
+        F.collect_set(F.when(served, F.col("orig_vendor_id"))).alias("failing"),
+    )
 
 
 def vendor_choice_counts(vendor: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per vendor-fault order: distinct feasible vendors (n) and distinct incumbents (o)."""
-    cands = _feasible(vendor, offers, settings)
-    n = cands.groupBy("order_number").agg(F.count_distinct("new_vendor_id").alias("n_count"))
-    o = vendor.groupBy("order_number").agg(F.count_distinct("orig_vendor_id").alias("o_count"))
-    return n.join(o, "order_number").select("order_number", "n_count", "o_count")
+    return _order_vendors(_with_menu(vendor, offers, "price_per_delivery")).select(
+        "order_number", F.size("feasible").cast("long").alias("n_count"), F.size("incumbents").cast("long").alias("o_count")
+    )
 
 
 def realloc_vendor_fault(vendor: DataFrame, offers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,25 +115,11 @@ def realloc_vendor_fault(vendor: DataFrame, offers: DataFrame, settings: Setting
     feasible incumbent of some line of the order is excluded for the whole order.
     A line whose candidates are all excluded gives no row.
     """
-    cands = _feasible(vendor, offers, settings)
-    n = cands.groupBy("order_number").agg(F.count_distinct("new_vendor_id").alias("n_count"))
-    o = vendor.groupBy("order_number").agg(F.count_distinct("orig_vendor_id").alias("o_count"))
-    choosy = n.join(o, "order_number").where(F.col("o_count") < F.col("n_count")).select("order_number")
-    excluded = (
-        cands.where(F.col("new_vendor_id") == F.col("orig_vendor_id"))
-        .select("order_number", "new_vendor_id")
-        .distinct()
-        .join(choosy, "order_number", "left_semi")
-    )
-    kept = cands.join(excluded, ["order_number", "new_vendor_id"], "left_anti")
-    return _best(
-        kept,
-        [
-            F.col("new_order_delivery_price").asc_nulls_first(),
-            F.col("__rating").desc_nulls_last(),
-            F.col("new_vendor_lead_time").asc_nulls_first(),
-        ],
-    ).select(*vendor.columns, *NEW_OFFER)
+    with_menu = _with_menu(vendor, offers, "price_per_delivery", "vendor_rating", "lead_time")
+    choosy = _order_vendors(with_menu).where(F.size("incumbents") < F.size("feasible")).select("order_number", "failing")
+    kept = F.filter("menu", lambda o: ~F.coalesce(F.array_contains("failing", o["new_vendor_id"]), F.lit(False)))
+    joined = with_menu.join(choosy, "order_number", "left")
+    return _take_best(joined.withColumn("menu", F.when(F.col("failing").isNull(), F.col("menu")).otherwise(kept)), vendor.columns)
 
 
 def vendor_allocation(split: DataFrame, company_alloc: DataFrame, vendor_alloc: DataFrame) -> DataFrame:
