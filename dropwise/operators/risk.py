@@ -54,44 +54,54 @@ def late_line_risk(features: DataFrame) -> DataFrame:
     )
 
 
-def delay_reduction(alloc: DataFrame) -> DataFrame:
+def vendor_lateness(split: DataFrame, least_lines: int) -> tuple[DataFrame, DataFrame]:
+    """Mean delay days and on-time share of every vendor's lines: per lane with at least `least_lines` lines, and overall."""
+    figures = [
+        F.avg(F.greatest("delay", F.lit(0))).alias("days"),
+        F.avg((F.col("delay") <= 0).cast("int")).alias("on_time"),
+    ]
+    known = split.where("orig_vendor_id IS NOT NULL").withColumnRenamed("orig_vendor_id", "new_vendor_id")
+    lanes = known.groupBy("new_vendor_id", "weight_bucket", "distance_category").agg(F.count("*").alias("n"), *figures)
+    return lanes.where(F.col("n") >= least_lines).drop("n"), known.groupBy("new_vendor_id").agg(*figures)
+
+
+def delay_reduction(alloc: DataFrame, split: DataFrame, least_lines: int = 30) -> DataFrame:
     """Delay days that reallocation should remove, per delay status and overall.
 
-    A reallocated late line is expected to arrive within its new vendor's lead
-    time, so its expected delay is max(0, new lead time - promised lead time),
-    i.e. 0 for a feasible offer; a line without a new offer keeps its delay.
+    A late line that moves to another vendor is expected to be as late as that
+    vendor's lines have been: on the same lane if there are `least_lines` of
+    them, else on all lanes. A line that stays with its vendor, gets no offer,
+    or moves to a vendor without history keeps its delay. A line with several
+    equally good offers counts once, with their mean. The expected delay may
+    exceed the old one; then the reduction is negative.
     """
+    lanes, overall = vendor_lateness(split, least_lines)
+    moved = F.col("new_vendor_id").isNotNull() & ~F.col("new_vendor_id").eqNullSafe(F.col("orig_vendor_id"))
     late = alloc.where(F.col("delay_status").isin(1, 2))
-    expected = F.when(
-        F.col("new_vendor_lead_time").isNull(), F.col("delay")
-    ).otherwise(F.greatest(F.col("new_vendor_lead_time") - F.col("promised_lead_time"), F.lit(0)))
-    per_line = late.select(
-        F.col("delay_status").cast("string").alias("delay_status"),
-        "awb_number",
-        F.col("delay").alias("delay_before"),
-        F.least(expected, F.col("delay")).alias("delay_after"),
+    seen = late.join(
+        lanes.withColumnsRenamed({"days": "lane_days", "on_time": "lane_on_time"}),
+        ["new_vendor_id", "weight_bucket", "distance_category"], "left",
+    ).join(overall, "new_vendor_id", "left")
+    per_line = seen.groupBy(F.col("delay_status").cast("string").alias("delay_status"), "awb_number").agg(
+        F.max("delay").alias("delay_before"),
+        F.avg(F.when(moved, F.coalesce("lane_days", "days", "delay")).otherwise(F.col("delay"))).alias("delay_after"),
+        F.avg(F.when(moved, F.coalesce("lane_on_time", "on_time", F.lit(0.0))).otherwise(0.0)).alias("on_time_after"),
     )
-
-    def summary(df: DataFrame) -> DataFrame:
-        return df.agg(
-            F.count(F.lit(1)).alias("late_lines"),
-            F.sum("delay_before").cast("long").alias("delay_days_before"),
-            F.sum("delay_after").cast("long").alias("delay_days_after"),
-            F.avg("delay_before").alias("avg_delay_before"),
-            F.avg("delay_after").alias("avg_delay_after"),
-            F.count(F.when(F.col("delay_after") <= 0, 1)).alias("lines_on_time_after"),
-        )
-
-    by_status = summary(per_line.groupBy("delay_status"))
-    overall = summary(per_line).withColumn("delay_status", F.lit("all"))
-    out = by_status.unionByName(overall)
-    return out.select(
-        "delay_status",
+    sums = per_line.rollup("delay_status").agg(
+        F.count("*").alias("late_lines"),
+        F.sum("delay_before").alias("delay_days_before"),
+        F.round(F.sum("delay_after"), 2).alias("delay_days_after"),
+        F.round(F.avg("delay_before"), 4).alias("avg_delay_before"),
+        F.round(F.avg("delay_after"), 4).alias("avg_delay_after"),
+        F.round(F.sum("on_time_after"), 2).alias("lines_on_time_after"),
+    )
+    return sums.select(
+        F.coalesce("delay_status", F.lit("all")).alias("delay_status"),
         "late_lines",
         "delay_days_before",
         "delay_days_after",
-        (F.col("delay_days_before") - F.col("delay_days_after")).alias("delay_days_reduced"),
-        F.when(F.col("delay_days_before") > 0, 1 - F.col("delay_days_after") / F.col("delay_days_before")).alias("reduction_share"),
+        F.round(F.col("delay_days_before") - F.col("delay_days_after"), 2).alias("delay_days_reduced"),
+        F.when(F.col("delay_days_before") > 0, F.round(1 - F.col("delay_days_after") / F.col("delay_days_before"), 6)).alias("reduction_share"),
         "avg_delay_before",
         "avg_delay_after",
         "lines_on_time_after",

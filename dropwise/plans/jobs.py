@@ -286,7 +286,9 @@ def vendor_volume_shift(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delay_reduction_metric(spark: SparkSession, base: str) -> DataFrame:
-    return risk.delay_reduction(DeliveryFlow(spark, base, reuse=False).vendor_allocation)
+    """Late lines and delay days before reallocation, and what the new vendors' records let expect after it."""
+    flow = DeliveryFlow(spark, base)
+    return risk.delay_reduction(flow.vendor_allocation, flow.split_reused)
 
 
 # -- profiles and audits ---------------------------------------------------------
