@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CATEGORICAL = ("hub", "orig_vendor_id", "weight_bucket", "distance_category", "product_type", "order_month")
@@ -21,9 +21,9 @@ def risk_features(split: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def is_held_out(awb: str = "awb_number"):
-    """Held-out rows: lower-case hex MD5 of the AWB starts with 0, 1 or 2."""
-    return F.substring(F.md5(F.col(awb)), 1, 1).isin("0", "1", "2")
+def is_held_out(key: str | Column = "awb_number") -> Column:
+    """Held-out rows: lower-case hex MD5 of the key's text starts with 0, 1 or 2."""
+    return F.substring(F.md5(key), 1, 1).isin("0", "1", "2")
 
 
 def late_line_risk(features: DataFrame) -> DataFrame:

@@ -7,15 +7,17 @@ Jobs that publish a table write it to a new folder below the shared work folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS
-from dropwise.operators import approx, drivers, enrich, profiles, reports, rfm, risk, segments, vendors
+from dropwise.operators import approx, drivers, enrich, planning, profiles, reorder, reports, rfm, risk, segments, trial, vendors
 from dropwise.operators.sampling import shipment_sample as _sample
 from dropwise.plans.flow import DeliveryFlow
 from dropwise.plans.storage import store_table
-from dropwise.sources import feed
+from dropwise.sources import cleaning, feed
 from dropwise.sources.tables import Inputs
 
 ORDER_COSTS_COLUMNS = ("order_number", "order_price", "opportunity_cost", "orig_order_delivery_price", "new_order_delivery_price", "zip_code")
@@ -40,6 +42,14 @@ def load_order_headers(spark: SparkSession, base: str) -> DataFrame:
     return store_table(feed.order_headers(Inputs(spark, base).order_headers), "order_headers")
 
 
+def standardize_delivery_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """Store a cleaned copy of each table that an allocation reads; return the log of corrected values."""
+    tables = {name: getattr(Inputs(spark, base), name) for name in ("shipments", "products", "customers", "distances", "fleet", "rate_card")}
+    for name, table in tables.items():
+        store_table(cleaning.cleaned(name, table), f"clean_{name}")
+    return reduce(DataFrame.unionByName, [cleaning.corrections(name, table) for name, table in tables.items()])
+
+
 def shipment_sample(spark: SparkSession, base: str) -> DataFrame:
     """The seeded fixed-size sample of current lines."""
     return _sample(feed.current_lines(Inputs(spark, base).shipments), DEFAULTS)
@@ -291,6 +301,30 @@ def delay_reduction_metric(spark: SparkSession, base: str) -> DataFrame:
     return risk.delay_reduction(flow.vendor_allocation, flow.split_reused)
 
 
+def reallocation_trial_report(spark: SparkSession, base: str) -> DataFrame:
+    return trial.reallocation_trial_report(Inputs(spark, base).trial_deliveries)
+
+
+# -- planning --------------------------------------------------------------------
+def lane_cost_curve(spark: SparkSession, base: str) -> DataFrame:
+    flow = DeliveryFlow(spark, base)
+    return planning.lane_cost_curve(flow.baseline, flow.offers)
+
+
+def vendor_exit_impact(spark: SparkSession, base: str) -> DataFrame:
+    flow = DeliveryFlow(spark, base)
+    return planning.vendor_exit_impact(flow.baseline, flow.inputs.rate_card)
+
+
+def hub_capacity_gap(spark: SparkSession, base: str) -> DataFrame:
+    flow = DeliveryFlow(spark, base)
+    return planning.hub_capacity_gap(flow.handoff, flow.prepared_fleet)
+
+
+def hub_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return planning.hub_demand_forecast(DeliveryFlow(spark, base).current_lines)
+
+
 # -- profiles and audits ---------------------------------------------------------
 def hub_delay_summary(spark: SparkSession, base: str) -> DataFrame:
     return profiles.hub_delay_summary(DeliveryFlow(spark, base).current_lines)
@@ -360,3 +394,10 @@ def approx_active_customers_by_zip(spark: SparkSession, base: str) -> DataFrame:
 def late_line_risk_model(spark: SparkSession, base: str) -> DataFrame:
     flow = DeliveryFlow(spark, base, reuse=False)
     return risk.late_line_risk(risk.risk_features(flow.split, flow.inputs.products))
+
+
+def customer_reorder_model(spark: SparkSession, base: str) -> DataFrame:
+    """The chance that each held-out customer orders within 30 days of 2023-10-01."""
+    flow = DeliveryFlow(spark, base)
+    features = reorder.reorder_features(flow.headers, flow.current_lines, flow.inputs.products)
+    return reorder.reorder_probability(store_table(features, "reorder_features"))

@@ -79,6 +79,21 @@ RATE_CARD = T.StructType(
     ]
 )
 
+TRIAL_DELIVERIES = T.StructType(
+    [
+        T.StructField("order_number", _L),
+        T.StructField("customer_id", _L),
+        T.StructField("allocation", _S),
+        T.StructField("hub", _S),
+        T.StructField("vendor_id", _S),
+        T.StructField("driver_id", _S),
+        T.StructField("order_placed_date", T.DateType()),
+        T.StructField("promised_delivery_date", T.DateType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("delivery_price", T.DecimalType(12, 2)),
+    ]
+)
+
 SCHEMAS = {
     "shipments": SHIPMENTS_RAW,
     "order_headers": ORDER_HEADERS,
@@ -87,4 +102,5 @@ SCHEMAS = {
     "distances": DISTANCES,
     "fleet": FLEET,
     "rate_card": RATE_CARD,
+    "trial_deliveries": TRIAL_DELIVERIES,
 }

@@ -13,7 +13,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazy accessors for the seven delivery tables below one folder."""
+    """Lazy accessors for the delivery tables below one folder."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
