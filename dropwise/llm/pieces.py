@@ -23,7 +23,9 @@ from dropwise.plans.storage import store_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 1 << 15
-CACHE_WORDS = 150_000
+CACHE_WORDS = 30_000
+#: Chunks that a task turns into ids at once.
+CHUNKS_AT_ONCE = 32
 SPACE = "▁"
 #: Pieces with lower scores are there for other algorithms; here they rank just below all others.
 UNUSABLE = -1e8
@@ -166,31 +168,22 @@ def cut_states(matrices: np.ndarray) -> list[int]:
     return [0, *states[::-1]] if len(matrices) > 0 else [0]
 
 
-_LOADED: dict[str, Vocabulary] = {}
-
-
-def _loaded(vocabulary: Vocabulary, key: str) -> Vocabulary:
-    """One copy for each worker process, so that its word cache serves all tasks there."""
-    return _LOADED.setdefault(key, vocabulary)
-
-
 def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int = CHUNK) -> DataFrame:
     """Segment every whole text into the pieces of a SentencePiece model with the highest total score.
 
     `model_file` defaults to a file of the folder that the environment variable TOKENIZER_DIR names. The driver reads it
-    and sends its pieces along. Texts longer than `chunk` characters are cut and take part in the scan; all others are
+    and broadcasts its pieces, a few MB: a worker process keeps one copy, with its word cache, while its tasks use it. Texts longer than `chunk` characters are cut and take part in the scan; all others are
     a single chunk, which is entered and left at a piece's edge. A space is put before the text, as the pieces of first
     words have one.
 
     A null text has null ids; an empty one has none; repeated rows are encoded one by one. Returns doc_id, n_pieces,
     ids and same_text: whether the ids decode to the text.
     """
-    vocabulary = Vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    key = f"{model_file}"
-    reach = vocabulary.longest - 1
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
+    reach = vocabulary.value.longest - 1
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = _loaded(vocabulary, key)
+        own = vocabulary.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
@@ -212,7 +205,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
     chunks = store_table(rows.select("doc_id", "row", F.explode("parts").alias("p")).select("doc_id", "row", "p.*"), "piece_chunks")
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = _loaded(vocabulary, key)
+        own = vocabulary.value
         for b in batches:
             made = [own.transfer(t, min(chunk, len(t))).tobytes() for t in b["part"]]
             yield pd.DataFrame({"row": b["row"], "k": b["k"], "matrix": made})
@@ -226,11 +219,17 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
     states = moves.groupBy("row").applyInPandas(scan, "row long, k int, enter int, leave int")
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = _loaded(vocabulary, key)
-        for b in batches:
-            texts = [t[i : min(chunk, len(t)) + j] for t, i, j in zip(b["part"], b["enter"], b["leave"], strict=True)]
-            ids = [own.encode(t) for t in texts]
-            yield b[["doc_id", "row", "k"]].assign(ids=ids, same=[own.decode(i) == t for i, t in zip(ids, texts, strict=True)])
+        own = vocabulary.value
+        for batch in batches:
+            for at in range(0, len(batch), CHUNKS_AT_ONCE):
+                b = batch.iloc[at : at + CHUNKS_AT_ONCE]
+                ids, same = [], []
+                for t, i, j in zip(b["part"], b["enter"], b["leave"], strict=True):
+                    text = t[i : min(chunk, len(t)) + j]
+                    found = own.encode(text)
+                    ids.append(np.array(found, dtype=np.int32))
+                    same.append(own.decode(found) == text)
+                yield b[["doc_id", "row", "k"]].assign(ids=ids, same=same)
 
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("row long, k int, ids array<int>, same boolean").fields])
     done = chunks.join(states, ["row", "k"]).select("doc_id", "row", "k", "part", "enter", "leave").mapInPandas(finish, schema)
