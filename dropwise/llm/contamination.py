@@ -82,6 +82,26 @@ def randomised_svd(spark: SparkSession, passages: DataFrame, n_terms: int, rank:
     return basis
 
 
+def passages_like(words: list, at: np.ndarray, member: np.ndarray, directions: np.ndarray, target: np.ndarray, least_words: float, least_cosine: float) -> Iterator[tuple[int, int, float]]:
+    """(start, end, cosine) of the stretches of a document that may hold an item's `words`.
+
+    `at` has each document word's row of `directions`, `member` marks the item's rows, `target` is its place in the latent
+    space.
+    Windows are as long as the item and start at every quarter of it. Stretches reach a quarter further on both sides;
+    those that hold fewer than `least_words` of the item's words can't match.
+    """
+    width = max(8, len(words))
+    step = width // 4
+    starts = np.arange(0, max(1, len(at) - width // 2), step)
+    lows, highs = np.maximum(0, starts - step), np.minimum(len(at), starts + width + step)
+    shared = np.concatenate(([0], np.cumsum(member[at])))
+    for k in np.flatnonzero(shared[highs] - shared[lows] >= least_words):
+        vector = directions[at[starts[k] : starts[k] + width]].sum(axis=0)
+        cosine = float(vector @ target / (np.linalg.norm(vector) + 1e-12))
+        if cosine >= least_cosine:
+            yield int(lows[k]), int(highs[k]), cosine
+
+
 def _search(docs: DataFrame, items: list, rank: int, least_cosine: float, least_common: float, least_with_answer: float) -> DataFrame:
     spark = docs.sparkSession
     words = [folded_words(r["text"]) for r in items]
@@ -89,56 +109,51 @@ def _search(docs: DataFrame, items: list, rank: int, least_cosine: float, least_
     terms = {w: k for k, w in enumerate(sorted(set().union(*words)))}
     seen, n_docs = document_frequencies(docs, terms)
     weight = np.log((1 + n_docs) / (1 + seen)) + 0.1
-    other = float(np.log(1 + n_docs) + 0.1)  # words that no item has, taken as rare
     sparse = [np.unique([terms[w] for w in ws], return_counts=True) for ws in words]
     rows = [(t.tolist(), (n * weight[t]).tolist()) for t, n in sparse]
     passages = spark.createDataFrame(rows, "terms array<int>, weights array<double>")
     basis = randomised_svd(spark, passages, len(terms), min(rank, len(items)))
     latent = np.stack([np.array(w) @ basis[t] for t, w in rows])
     latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
-    widths = np.maximum(8, 2 ** np.ceil(np.log2([len(w) for w in words]))).astype(int)
-    shared = spark.sparkContext.broadcast((terms, weight, basis, latent, widths, words, answers, [r["item_id"] for r in items]))
+    # For each term, the items that have it and how often: `holders` and `times` from first[term] to first[term + 1].
+    listed = np.concatenate([t for t, _ in sparse])
+    order = np.argsort(listed, kind="stable")
+    holders, times = np.repeat(np.arange(len(items)), [len(t) for t, _ in sparse])[order], np.concatenate([n for _, n in sparse])[order]
+    first = np.searchsorted(listed[order], np.arange(len(terms) + 1))
+    directions = np.vstack([weight[:, None] * basis, np.zeros(basis.shape[1])])  # the last row is for words that no item has
+    needed = min(least_common, least_with_answer) * np.array([len(w) for w in words]) - 1e-9
+    shared = spark.sparkContext.broadcast((terms, directions, latent, first, holders, times, [t for t, _ in sparse], needed, words, answers, [r["item_id"] for r in items]))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, weight, basis, latent, widths, words, answers, ids = shared.value
-        energy = np.append(weight, other) ** 2
+        terms, directions, latent, first, holders, times, rows, needed, words, answers, ids = shared.value
+        member = np.zeros(len(directions), dtype=bool)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
                 own = folded_words(text)
-                if not own:
+                known = np.array([terms[w] for w in terms.keys() & set(own)], dtype=np.int64)
+                sizes = first[known + 1] - first[known]
+                entries = np.repeat(first[known] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                # An item of which the whole document has too few words can't match.
+                possible = np.flatnonzero(np.bincount(holders[entries], times[entries], len(words)) >= needed).tolist()
+                if not possible:
                     continue
                 at = np.fromiter((terms.get(w, -1) for w in own), np.int64, len(own))
-                power = energy[at]
-                total = np.concatenate(([0], np.cumsum(power)))
-                known = np.concatenate(([0], np.cumsum(np.where(at >= 0, power, 0))))
-                for width in np.unique(widths):
-                    starts = np.arange(0, max(1, len(own) - int(width) // 2), max(1, int(width) // 4))
-                    ends = np.minimum(starts + width, len(own))
-                    # Words that no item has bound a window's cosine to every item.
-                    promising = np.flatnonzero(known[ends] - known[starts] >= least_cosine**2 * (total[ends] - total[starts]))
-                    if not len(promising):
+                joined = b" " + b" ".join(own) + b" "
+                for item in possible:
+                    verbatim = joined.find(b" " + b" ".join(words[item]) + b" ")
+                    if verbatim >= 0:
+                        out.append((doc_id, ids[item], 1.0, 1.0, True, joined.count(b" ", 0, verbatim)))
                         continue
-                    vectors = []
-                    for k in promising:
-                        inside = at[starts[k] : ends[k]]
-                        inside = inside[inside >= 0]
-                        vectors.append(weight[inside] @ basis[inside])
-                    vectors = np.array(vectors)
-                    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12
-                    sized = np.flatnonzero(widths == width)
-                    cosine = vectors @ latent[sized].T
-                    for column in np.flatnonzero((cosine >= least_cosine).any(axis=0)):
-                        item = sized[column]
-                        best = None
-                        for k in np.flatnonzero(cosine[:, column] >= least_cosine):
-                            a = max(0, int(starts[promising[k]]) - int(width) // 4)
-                            passage = own[a : int(ends[promising[k]]) + int(width) // 4]
-                            common = lcs_length(words[item], passage) / len(words[item])
-                            if best is None or common > best[0]:
-                                best = (common, a, float(cosine[k, column]), lcs_length(answers[item], passage) == len(answers[item]))
-                        if best[0] >= (least_with_answer if best[3] else least_common):
-                            out.append((doc_id, ids[item], best[2], best[0], best[3], best[1]))
+                    best = None
+                    member[rows[item]] = True
+                    for a, b, cosine in passages_like(words[item], at, member, directions, latent[item], needed[item], least_cosine):
+                        common = lcs_length(words[item], own[a:b]) / len(words[item])
+                        if best is None or common > best[0]:
+                            best = (common, a, cosine, lcs_length(answers[item], own[a:b]) == len(answers[item]))
+                    member[rows[item]] = False
+                    if best and best[0] >= (least_with_answer if best[3] else least_common):
+                        out.append((doc_id, ids[item], best[2], best[0], best[3], best[1]))
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "cosine", "common", "has_answer", "start_word"])
 
     fields = T._parse_datatype_string("cosine double, common double, has_answer boolean, start_word long").fields
@@ -150,9 +165,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rank: int = 128, l
     """Documents that hold a benchmark passage: doc_id, item_id, cosine, common, has_answer, start_word.
 
     Benchmark passages get TF-IDF weights, with document frequencies from all documents, and a randomised SVD gives
-    their latent space. Every document is read in overlapping windows of about a passage's length. Windows within
-    `least_cosine` of an item there are aligned with it: `least_common` of the item's words in order are a match, or
-    `least_with_answer` of them if its last sentence is there in full.
+    their latent space. Documents are read in overlapping windows as long as the item. Windows within `least_cosine` of
+    it there are aligned with it: `least_common` of the item's words in order are a match, or `least_with_answer` of them
+    if its last sentence is there in full. Verbatim passages match without that search. Only items are passed over
+    of which a document has too few words for any match.
 
     The benchmark is taken in blocks of ITEMS_AT_ONCE items, so what tasks receive has a fixed bound. Items and texts
     that are null or have no words match nothing; an item_id has to be an integer; repeated rows are searched one by one.

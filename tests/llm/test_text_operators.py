@@ -177,6 +177,17 @@ def test_contamination_finds_verbatim_and_rephrased_passages(spark, docs, empty)
     assert find_contamination(empty, bench).count() == 0 and find_contamination(docs, bench.where("false")).count() == 0
 
 
+def test_contamination_does_not_depend_on_the_number_of_documents(spark, monkeypatch):
+    rng = random.Random(10)
+    items = [(k, " ".join(f"w{rng.randrange(400)}" for _ in range(33))) for k in range(20)]
+    filler = " ".join(rng.choices(ENGLISH, k=200))
+    rows = spark.createDataFrame([(k, f"{filler} {text} {filler}") for k, text in items], "doc_id long, text string")
+    for n_docs in (20, 10**7):
+        monkeypatch.setattr("dropwise.llm.contamination.document_frequencies", lambda docs, terms, n=n_docs: (np.full(len(terms), n // 20), n))
+        got = find_contamination(rows, spark.createDataFrame(items, "item_id long, text string")).collect()
+        assert {(r["doc_id"], r["item_id"], r["start_word"]) for r in got} == {(k, k, 200) for k, _ in items}
+
+
 def test_common_subsequence_length():
     rng = random.Random(2)
     for _ in range(50):
