@@ -25,6 +25,8 @@ BLOCK_ROWS = 4096
 BROADCAST_IDS = 4_000_000
 #: Standard deviation of a character's log-probability in ordinary text.
 CHARACTER_DEVIATION = 2.0
+#: Trusted documents outside the model that a language needs for a limit of its own from them.
+LEAST_HELD_OUT = 8
 
 
 def ngrams(word: str, order: int = ORDER) -> list[str]:
@@ -148,17 +150,24 @@ def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, factor: float = 4.0) -> DataFrame:
     """Keep documents whose perplexity under trusted text is usual for their language.
 
-    `trusted` names the model's training documents by doc_id. The limit of a language lies `factor` times the spread
-    of the middle half of its log-perplexities above that half; both come from all of its documents. Short texts get
-    room for chance: three standard errors of a mean whose terms deviate by CHARACTER_DEVIATION.
+    `trusted` names trusted documents by doc_id. One half of them trains the model, the other half sets the limits, so
+    other documents can't move them: a language's limit lies `factor` times the spread of the middle half of its
+    log-perplexities above that half. Languages with fewer than LEAST_HELD_OUT documents in the second half take all
+    of their documents instead. Short texts get room for chance: three standard errors of a mean whose terms deviate by
+    CHARACTER_DEVIATION.
 
     Texts without words have a null perplexity and aren't kept; null languages form a group of their own; repeated rows
     are judged one by one; without trusted documents all n-grams are equally likely. Returns doc_id, lang, n_chars,
     perplexity, threshold and kept.
     """
-    scored = store_table(score_documents(docs, trusted), "perplexity_scores").withColumn("log_perplexity", F.nanvl("log_perplexity", F.lit(None)))
-    q = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
-    limit = scored.groupBy(F.col("lang").alias("of")).agg(q.alias("q")).select("of", (F.col("q")[1] + factor * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01))).alias("limit"))
+    trains = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    scored = store_table(score_documents(docs, trusted.where(trains)), "perplexity_scores").withColumn("log_perplexity", F.nanvl("log_perplexity", F.lit(None)))
+    held_out = store_table(trusted.where(~trains).select("doc_id").distinct().withColumn("held_out", F.lit(True)), "perplexity_held_out")
+    held_out = F.broadcast(held_out) if held_out.count() <= BROADCAST_IDS else held_out
+    usual = F.when(F.col("held_out"), F.col("log_perplexity"))
+    quartiles = [F.percentile_approx(c, [0.25, 0.75], 10_000) for c in (usual, F.col("log_perplexity"))]
+    q = F.when(F.count(usual) >= LEAST_HELD_OUT, quartiles[0]).otherwise(quartiles[1])
+    limit = scored.join(held_out, "doc_id", "left").groupBy(F.col("lang").alias("of")).agg(q.alias("q")).select("of", (F.col("q")[1] + factor * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01))).alias("limit"))
     own = F.col("limit") + 3 * CHARACTER_DEVIATION / F.sqrt(F.greatest("n_chars", F.lit(1)))
     return scored.join(limit, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "lang", "n_chars", F.exp("log_perplexity").alias("perplexity"), F.exp(own).alias("threshold"),

@@ -132,6 +132,14 @@ def test_perplexity_separates_noise(spark, docs, rows, empty):
     assert judge_perplexity(empty, trusted).count() == 0
 
 
+def test_much_noise_does_not_move_the_perplexity_limit(spark, docs):
+    rng = random.Random(12)
+    noise = [(1000 + k, " ".join("".join(rng.choices("qxzj#%&7", k=8)) for _ in range(40)), "en", "s", 0, "", "") for k in range(80)]
+    trusted = spark.range(0, 120).select(F.col("id").alias("doc_id"))
+    got = judge_perplexity(docs.unionByName(spark.createDataFrame(noise, SCHEMA)), trusted).where("kept").toPandas()
+    assert not (got.doc_id >= 1000).any() and got.doc_id.between(0, 119).sum() >= 118
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, rows, empty):
     rng = random.Random(6)
     base = sentence(rng, ENGLISH, 200).split()
