@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropwise.llm.contamination import find_contamination
 from dropwise.llm.language import identify_languages
 from dropwise.llm.licenses import find_licenses
+from dropwise.llm.lines import drop_repeated_lines
 from dropwise.llm.neardup import near_duplicates
 from dropwise.llm.perplexity import judge_perplexity
 from dropwise.llm.pieces import encode_documents
@@ -73,3 +75,9 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents."""
     return find_licenses(_table(spark, folder, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dropped from every document because others hold them too, and a hash of what stays."""
+    kept = drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
