@@ -30,6 +30,7 @@ MATCH_COLUMNS = (
     "lag_hub",
     "hub_index",
 )
+HANDOFF_COLUMNS = (*MATCH_COLUMNS, "hub_driver_rank", "new_driver_id")
 DAY_VENDOR = ("order_placed_date", "new_vendor_id")
 DAY_VENDOR_HUB = ("order_placed_date", "new_vendor_id", "hub")
 

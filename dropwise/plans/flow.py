@@ -8,6 +8,8 @@ the shared folder so their lineage is computed once and cut there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +31,17 @@ class DeliveryFlow:
         settings: Settings = DEFAULTS,
         sampled: bool = False,
         reuse: bool = True,
+        keep: Callable[[DataFrame, str], DataFrame] | None = None,
+        until: datetime | None = None,
     ):
+        """`keep` stores shared stages (see `intermediate_tables`); `until` leaves out feed rows recorded at that time or later."""
         self.spark = spark
         self.inputs = Inputs(spark, base)
         self.settings = settings
         self.sampled = sampled
         self.reuse = reuse
+        self.keep = keep
+        self.until = until
 
     # -- shared stages ---------------------------------------------------
     def _reused(self, df: DataFrame, name: str) -> DataFrame:
@@ -45,11 +52,14 @@ class DeliveryFlow:
         """
         if not self.reuse:
             return df
+        if self.keep is not None:
+            return self.keep(df, name)
         return store(df, new_table_path(self.spark, f"stage-{name}"))
 
     @cached_property
     def current_lines(self) -> DataFrame:
-        return feed.current_lines(self.inputs.shipments)
+        shipments = self.inputs.shipments
+        return feed.current_lines(shipments if self.until is None else shipments.where(F.col("recorded_at") < F.lit(str(self.until)).cast("timestamp_ntz")))
 
     @cached_property
     def headers(self) -> DataFrame:

@@ -7,22 +7,31 @@ Jobs that publish a table write it to a new folder below the shared work folder
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS
-from dropwise.operators import approx, drivers, enrich, planning, profiles, reorder, reports, rfm, risk, segments, trial, vendors
+from dropwise.operators import approx, dispatch, drivers, enrich, planning, profiles, reorder, reports, rfm, risk, segments, trial, vendors
 from dropwise.operators.sampling import shipment_sample as _sample
 from dropwise.plans.flow import DeliveryFlow
-from dropwise.plans.storage import store_table
+from dropwise.plans.storage import SUBDIR, input_mark, intermediate_tables, store_table, work_root
+from dropwise.plans.versions import complete_versions, publish, read_version
 from dropwise.sources import cleaning, feed
 from dropwise.sources.tables import Inputs
 
 ORDER_COSTS_COLUMNS = ("order_number", "order_price", "opportunity_cost", "orig_order_delivery_price", "new_order_delivery_price", "zip_code")
 
 
+def _stored(spark: SparkSession, base: str, name: str, build: Callable[[DeliveryFlow], DataFrame], **options) -> DataFrame:
+    """Store what `build` makes of a flow as table `name`. The stages that the flow stored on the way are removed then."""
+    with intermediate_tables(spark) as keep:
+        return store_table(build(DeliveryFlow(spark, base, keep=keep, **options)), name)
+
+
 # -- loading -------------------------------------------------------------------
 def current_shipment_lines(spark: SparkSession, base: str) -> DataFrame:
     """One typed current row per AWB."""
@@ -172,16 +181,16 @@ def realloc_vendor_fault(spark: SparkSession, base: str) -> DataFrame:
 
 def vendor_allocation(spark: SparkSession, base: str) -> DataFrame:
     """Store and return the vendor allocation."""
-    return store_table(DeliveryFlow(spark, base).vendor_allocation, "vendor_allocation")
+    return _stored(spark, base, "vendor_allocation", lambda flow: flow.vendor_allocation)
 
 
 # -- drivers ---------------------------------------------------------------------
 def delayed_order_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).rollup
+    return _stored(spark, base, "delayed_order_rollup", lambda flow: flow.rollup)
 
 
 def order_load_sequence(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).load_sequence
+    return _stored(spark, base, "order_load_sequence", lambda flow: flow.load_sequence)
 
 
 def fleet_capacity_ladder(spark: SparkSession, base: str) -> DataFrame:
@@ -189,84 +198,96 @@ def fleet_capacity_ladder(spark: SparkSession, base: str) -> DataFrame:
 
 
 def driver_match(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).matched
+    return _stored(spark, base, "driver_match", lambda flow: flow.matched)
 
 
 def driver_match_per_hub(spark: SparkSession, base: str) -> DataFrame:
-    flow = DeliveryFlow(spark, base)
-    return drivers.driver_match_per_hub(flow.load_sequence, flow.ladder)
+    return _stored(spark, base, "driver_match_per_hub", lambda flow: drivers.driver_match_per_hub(flow.load_sequence, flow.ladder))
 
 
 def driver_change_markers(spark: SparkSession, base: str) -> DataFrame:
-    return drivers.driver_change_markers(DeliveryFlow(spark, base).matched)
+    return _stored(spark, base, "driver_change_markers", lambda flow: drivers.driver_change_markers(flow.matched))
 
 
 def driver_hub_rank(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).ranked
+    return _stored(spark, base, "driver_hub_rank", lambda flow: flow.ranked)
 
 
 def driver_hub_handoff(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).handoff
+    return _stored(spark, base, "driver_hub_handoff", lambda flow: flow.handoff)
 
 
 def drivers_per_hub_day(spark: SparkSession, base: str) -> DataFrame:
-    return drivers.drivers_per_hub_day(DeliveryFlow(spark, base).handoff)
+    return _stored(spark, base, "drivers_per_hub_day", lambda flow: drivers.drivers_per_hub_day(flow.handoff))
+
+
+def driver_manifest(
+    spark: SparkSession, base: str, vendor: str = "VEN-2000", day: str = "2023-02-01", hub: str | None = None, driver: str | None = None
+) -> DataFrame:
+    """Who drives what for one vendor on one day.
 
+    The first lookup stores the driver plan of these inputs by day; it and all later ones read the one day they ask for.
+    """
+    plan = f"{work_root(spark)}/{SUBDIR}/driver-plans/{hashlib.sha1(input_mark(spark, base).encode()).hexdigest()[:16]}"
+    if not complete_versions(spark, plan):
+        with intermediate_tables(spark) as keep:
+            handoff = DeliveryFlow(spark, base, keep=keep).handoff
+            publish(handoff.hint("rebalance", F.col("order_placed_date")), plan, ["order_placed_date"])
+    return drivers.driver_manifest(read_version(spark, plan), vendor, day, hub, driver).select(*drivers.HANDOFF_COLUMNS)
 
-def driver_manifest(spark: SparkSession, base: str) -> DataFrame:
-    """The example lookup: VEN-2000 on 2023-02-01, all hubs and drivers."""
-    return drivers.driver_manifest(DeliveryFlow(spark, base).handoff, "VEN-2000", "2023-02-01")
+
+def capacity_safe_dispatch(spark: SparkSession, base: str) -> DataFrame:
+    """Plan each day's late orders onto drivers without overloading a vehicle or sharing a driver between hubs."""
+    return _stored(spark, base, "capacity_safe_dispatch", lambda flow: dispatch.capacity_safe_dispatch(flow.rollup, flow.prepared_fleet))
 
 
 def allocation_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    flow = DeliveryFlow(spark, base)
-    return drivers.allocation_reconciliation(flow.vendor_allocation_reused, flow.handoff_reused)
+    return _stored(spark, base, "allocation_reconciliation", lambda flow: drivers.allocation_reconciliation(flow.vendor_allocation_reused, flow.handoff_reused))
 
 
 def driver_load_report(spark: SparkSession, base: str) -> DataFrame:
-    flow = DeliveryFlow(spark, base)
-    return drivers.driver_load_report(flow.handoff, flow.prepared_fleet)
+    return _stored(spark, base, "driver_load_report", lambda flow: drivers.driver_load_report(flow.handoff, flow.prepared_fleet))
 
 
 def final_allocation(spark: SparkSession, base: str) -> DataFrame:
     """Store and return the final allocation."""
-    return store_table(DeliveryFlow(spark, base).final_allocation, "final_allocation")
+    return _stored(spark, base, "final_allocation", lambda flow: flow.final_allocation)
 
 
 def reference_sample_allocation(spark: SparkSession, base: str) -> DataFrame:
     """The final allocation computed on the seeded sample instead of all current lines."""
-    return DeliveryFlow(spark, base, sampled=True).final_allocation
+    return _stored(spark, base, "reference_sample_allocation", lambda flow: flow.final_allocation, sampled=True)
 
 
 # -- reports ---------------------------------------------------------------------
 def priority_zip_shipments(spark: SparkSession, base: str) -> DataFrame:
     """Store and return the priority-zip lines."""
-    return store_table(DeliveryFlow(spark, base).priority_zip_shipments(), "priority_zip_shipments")
+    return _stored(spark, base, "priority_zip_shipments", lambda flow: flow.priority_zip_shipments())
 
 
 def order_costs(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).order_costs().select(*ORDER_COSTS_COLUMNS)
+    return _stored(spark, base, "order_costs", lambda flow: flow.order_costs().select(*ORDER_COSTS_COLUMNS))
 
 
 def zip_cost_savings(spark: SparkSession, base: str) -> DataFrame:
     """Publish and return the per-zip cost table."""
-    return store_table(DeliveryFlow(spark, base).zip_cost_savings(), "zip_cost_savings")
+    return _stored(spark, base, "zip_cost_savings", lambda flow: flow.zip_cost_savings())
 
 
 def net_cost_savings(spark: SparkSession, base: str) -> DataFrame:
-    return reports.net_cost_savings(DeliveryFlow(spark, base).zip_cost_savings())
+    return _stored(spark, base, "net_cost_savings", lambda flow: reports.net_cost_savings(flow.zip_cost_savings()))
 
 
 def zip_delay_spend_share(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).zip_delay_spend_share()
+    return _stored(spark, base, "zip_delay_spend_share", lambda flow: flow.zip_delay_spend_share())
 
 
 def zip_company_delay(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).zip_company_delay()
+    return _stored(spark, base, "zip_company_delay", lambda flow: flow.zip_company_delay())
 
 
 def zip_delay_report(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).zip_delay_report()
+    return _stored(spark, base, "zip_delay_report", lambda flow: flow.zip_delay_report())
 
 
 def top_delayed_skus(spark: SparkSession, base: str) -> DataFrame:
@@ -280,7 +301,8 @@ def delay_by_product_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_driver_counts(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_driver_counts(DeliveryFlow(spark, base).final_allocation).orderBy("order_placed_date")
+    counts = _stored(spark, base, "daily_driver_counts", lambda flow: reports.daily_driver_counts(flow.final_allocation))
+    return counts.orderBy("order_placed_date")
 
 
 def cost_per_order_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -297,8 +319,7 @@ def vendor_volume_shift(spark: SparkSession, base: str) -> DataFrame:
 
 def delay_reduction_metric(spark: SparkSession, base: str) -> DataFrame:
     """Late lines and delay days before reallocation, and what the new vendors' records let expect after it."""
-    flow = DeliveryFlow(spark, base)
-    return risk.delay_reduction(flow.vendor_allocation, flow.split_reused)
+    return _stored(spark, base, "delay_reduction_metric", lambda flow: risk.delay_reduction(flow.vendor_allocation, flow.split_reused))
 
 
 def reallocation_trial_report(spark: SparkSession, base: str) -> DataFrame:
@@ -317,8 +338,7 @@ def vendor_exit_impact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hub_capacity_gap(spark: SparkSession, base: str) -> DataFrame:
-    flow = DeliveryFlow(spark, base)
-    return planning.hub_capacity_gap(flow.handoff, flow.prepared_fleet)
+    return _stored(spark, base, "hub_capacity_gap", lambda flow: planning.hub_capacity_gap(flow.handoff, flow.prepared_fleet))
 
 
 def hub_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
@@ -379,7 +399,7 @@ def approx_delay_percentiles_by_vendor(spark: SparkSession, base: str) -> DataFr
 
 
 def approx_daily_active_drivers(spark: SparkSession, base: str) -> DataFrame:
-    return approx.daily_active_drivers(DeliveryFlow(spark, base).final_allocation)
+    return _stored(spark, base, "approx_daily_active_drivers", lambda flow: approx.daily_active_drivers(flow.final_allocation))
 
 
 def approx_top_delayed_skus(spark: SparkSession, base: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Tables live below the shared folder the cluster names in ``spark.checkpoint.dir``.
 Only a local session without that setting gets a fresh temporary folder, so tests
-and single-machine runs work out of the box. Nothing is ever overwritten or
-deleted: every write goes to a new folder and readers pick completed writes.
+and single-machine runs work out of the box. Nothing is ever overwritten: every
+write goes to a new folder and readers pick completed writes. Only a run's own
+intermediate tables are removed, at its end.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,6 +87,20 @@ def store_table(df: DataFrame, name: str) -> DataFrame:
     return store(df, new_table_path(df.sparkSession, name))
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give a function that stores a stage of one run and returns the stored table; all these tables go when the run ends.
+
+    Results have to be stored elsewhere before that. The tables lie in a folder of this run alone.
+    """
+    folder = f"{work_root(spark)}/{SUBDIR}/intermediate/{uuid.uuid4().hex}"
+    try:
+        yield lambda df, name: store(df, f"{folder}/{name}-{uuid.uuid4().hex[:8]}")
+    finally:
+        fs, path = _fs(spark, folder)
+        fs.delete(path, True)
+
+
 def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     """First attempt folder of a stage whose write committed (has ``_SUCCESS``)."""
     for d in child_dirs(spark, stage_dir):
