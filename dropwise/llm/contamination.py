@@ -15,6 +15,8 @@ from dropwise.llm.words import folded_words
 from dropwise.plans.storage import store_table
 
 ITEMS_AT_ONCE = 20_000
+#: Words of a document that are searched at once; more if an item is longer.
+CHUNK_WORDS = 320
 
 
 def lcs_length(a: list, b: list) -> int:
@@ -71,7 +73,8 @@ def randomised_svd(spark: SparkSession, passages: DataFrame, n_terms: int, rank:
                     row = weights @ shared.value[terms]
                     for t, w in zip(terms.tolist(), weights.tolist(), strict=True):
                         out[t] = out.get(t, 0) + w * row
-            yield pd.DataFrame({"term": list(out), "part": list(out.values())})
+            if out:  # with more tasks than items, some have none
+                yield pd.DataFrame({"term": list(out), "part": list(out.values())})
 
         parts = passages.mapInPandas(multiply, "term int, part array<double>")
         sums = parts.groupBy("term").agg(*[F.sum(F.col("part")[k]).alias(f"c{k}") for k in range(rank)]).toPandas().sort_values("term")
@@ -82,24 +85,23 @@ def randomised_svd(spark: SparkSession, passages: DataFrame, n_terms: int, rank:
     return basis
 
 
-def passages_like(words: list, at: np.ndarray, member: np.ndarray, directions: np.ndarray, target: np.ndarray, least_words: float, least_cosine: float) -> Iterator[tuple[int, int, float]]:
-    """(start, end, cosine) of the stretches of a document that may hold an item's `words`.
+def promising_stretches(length: int, place: np.ndarray, times: np.ndarray, least_words: float) -> Iterator[tuple[int, int, int]]:
+    """(start of a window, start and end of its stretch) for the parts of a text that may hold an item of `length` words.
 
-    `at` has each document word's row of `directions`, `member` marks the item's rows, `target` is its place in the latent
-    space.
-    Windows are as long as the item and start at every quarter of it. Stretches reach a quarter further on both sides;
-    those that hold fewer than `least_words` of the item's words can't match.
+    `place` has each text word's index into the item's distinct words, which occur `times` there; their number stands for
+    any other word. Windows are as long as the item and start at every quarter of it; stretches reach a quarter further on
+    both sides. Those that share fewer than `least_words` words with the item, repeats counted as often as both have them,
+    can't match.
     """
-    width = max(8, len(words))
+    width = max(8, length)
     step = width // 4
-    starts = np.arange(0, max(1, len(at) - width // 2), step)
-    lows, highs = np.maximum(0, starts - step), np.minimum(len(at), starts + width + step)
-    shared = np.concatenate(([0], np.cumsum(member[at])))
-    for k in np.flatnonzero(shared[highs] - shared[lows] >= least_words):
-        vector = directions[at[starts[k] : starts[k] + width]].sum(axis=0)
-        cosine = float(vector @ target / (np.linalg.norm(vector) + 1e-12))
-        if cosine >= least_cosine:
-            yield int(lows[k]), int(highs[k]), cosine
+    starts = np.arange(0, max(1, len(place) - width // 2), step)
+    lows, highs = np.maximum(0, starts - step), np.minimum(len(place), starts + width + step)
+    shared = np.concatenate(([0], np.cumsum(place < len(times))))
+    for k in np.flatnonzero(shared[highs] - shared[lows] >= least_words).tolist():
+        counts = np.bincount(place[lows[k] : highs[k]], minlength=len(times) + 1)[:-1]
+        if np.minimum(counts, times).sum() >= least_words:
+            yield int(starts[k]), int(lows[k]), int(highs[k])
 
 
 def _search(docs: DataFrame, items: list, rank: int, least_cosine: float, least_common: float, least_with_answer: float) -> DataFrame:
@@ -122,38 +124,56 @@ def _search(docs: DataFrame, items: list, rank: int, least_cosine: float, least_
     first = np.searchsorted(listed[order], np.arange(len(terms) + 1))
     directions = np.vstack([weight[:, None] * basis, np.zeros(basis.shape[1])])  # the last row is for words that no item has
     needed = min(least_common, least_with_answer) * np.array([len(w) for w in words]) - 1e-9
-    shared = spark.sparkContext.broadcast((terms, directions, latent, first, holders, times, [t for t, _ in sparse], needed, words, answers, [r["item_id"] for r in items]))
+    shared = spark.sparkContext.broadcast((terms, directions, latent, first, holders, times, sparse, needed, words, answers, [r["item_id"] for r in items]))
+
+    longest = max(map(len, words))
+    stride = max(CHUNK_WORDS, longest)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms, directions, latent, first, holders, times, rows, needed, words, answers, ids = shared.value
-        member = np.zeros(len(directions), dtype=bool)
+        places = np.empty(len(directions), dtype=np.int64)
+
+        def possible_items(at: np.ndarray) -> list[int]:
+            """Items that share enough words with a chunk for a match, each word counted as often as both have it."""
+            known, counts = np.unique(at[at >= 0], return_counts=True)
+            sizes = first[known + 1] - first[known]
+            entries = np.repeat(first[known] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            shares = np.minimum(times[entries], np.repeat(counts, sizes))
+            return np.flatnonzero(np.bincount(holders[entries], shares, len(words)) >= needed).tolist()
+
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
                 own = folded_words(text)
-                known = np.array([terms[w] for w in terms.keys() & set(own)], dtype=np.int64)
-                sizes = first[known + 1] - first[known]
-                entries = np.repeat(first[known] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                # An item of which the whole document has too few words can't match.
-                possible = np.flatnonzero(np.bincount(holders[entries], times[entries], len(words)) >= needed).tolist()
-                if not possible:
-                    continue
                 at = np.fromiter((terms.get(w, -1) for w in own), np.int64, len(own))
-                joined = b" " + b" ".join(own) + b" "
-                for item in possible:
-                    verbatim = joined.find(b" " + b" ".join(words[item]) + b" ")
-                    if verbatim >= 0:
-                        out.append((doc_id, ids[item], 1.0, 1.0, True, joined.count(b" ", 0, verbatim)))
-                        continue
-                    best = None
-                    member[rows[item]] = True
-                    for a, b, cosine in passages_like(words[item], at, member, directions, latent[item], needed[item], least_cosine):
-                        common = lcs_length(words[item], own[a:b]) / len(words[item])
-                        if best is None or common > best[0]:
-                            best = (common, a, cosine, lcs_length(answers[item], own[a:b]) == len(answers[item]))
-                    member[rows[item]] = False
-                    if best and best[0] >= (least_with_answer if best[3] else least_common):
-                        out.append((doc_id, ids[item], best[2], best[0], best[3], best[1]))
+                best: dict[int, tuple] = {}  # item -> common, cosine, has_answer, start
+                # Chunks overlap by twice the longest item, so every passage lies within one.
+                for start in range(0, len(own), stride):
+                    chunk, chunk_at = own[start : start + stride + 2 * longest], at[start : start + stride + 2 * longest]
+                    for item in possible_items(chunk_at):
+                        item_terms, item_times = rows[item]
+                        places[chunk_at] = len(item_terms)
+                        places[item_terms] = np.arange(len(item_terms))
+                        stretches = list(promising_stretches(len(words[item]), places[chunk_at], item_times, needed[item]))
+                        if not stretches or item in best and best[item][0] == 1:
+                            continue
+                        joined, passage = b" " + b" ".join(chunk) + b" ", b" " + b" ".join(words[item]) + b" "
+                        verbatim = joined.find(passage)
+                        if verbatim >= 0:
+                            best[item] = (1.0, 1.0, True, start + joined.count(b" ", 0, verbatim))
+                            continue
+                        for begin, a, b in stretches:
+                            vector = directions[chunk_at[begin : begin + max(8, len(words[item]))]].sum(axis=0)
+                            cosine = float(vector @ latent[item] / (np.linalg.norm(vector) + 1e-12))
+                            if cosine < least_cosine:
+                                continue
+                            common = lcs_length(words[item], chunk[a:b]) / len(words[item])
+                            answered = lcs_length(answers[item], chunk[a:b]) == len(answers[item])
+                            if common >= (least_with_answer if answered else least_common) and common > best.get(item, (0,))[0]:
+                                best[item] = (common, cosine, answered, start + a)
+                    if start + stride + 2 * longest >= len(own):
+                        break
+                out += [(doc_id, ids[item], cosine, common, answered, start) for item, (common, cosine, answered, start) in best.items()]
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "cosine", "common", "has_answer", "start_word"])
 
     fields = T._parse_datatype_string("cosine double, common double, has_answer boolean, start_word long").fields
@@ -167,8 +187,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rank: int = 128, l
     Benchmark passages get TF-IDF weights, with document frequencies from all documents, and a randomised SVD gives
     their latent space. Documents are read in overlapping windows as long as the item. Windows within `least_cosine` of
     it there are aligned with it: `least_common` of the item's words in order are a match, or `least_with_answer` of them
-    if its last sentence is there in full. Verbatim passages match without that search. Only items are passed over
-    of which a document has too few words for any match.
+    if its last sentence is there in full. Of several matches with an item, the closest is returned. Verbatim passages match
+    without that search. Items are only passed over where a stretch of the document has too few of their words for a match.
 
     The benchmark is taken in blocks of ITEMS_AT_ONCE items, so what tasks receive has a fixed bound. Items and texts
     that are null or have no words match nothing; an item_id has to be an integer; repeated rows are searched one by one.

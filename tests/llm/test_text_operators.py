@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dropwise.llm.contamination import find_contamination, lcs_length
+from dropwise.llm.contamination import answer_words, find_contamination, lcs_length
 from dropwise.llm.language import identify_languages
 from dropwise.llm.licenses import align, find_licenses, increasing
 from dropwise.llm.neardup import near_duplicates
@@ -18,7 +18,7 @@ from dropwise.llm.perplexity import judge_perplexity, kneser_ney, ngrams
 from dropwise.llm.pieces import MODEL_FILE, Vocabulary, cut_states, decode_documents, encode_documents
 from dropwise.llm.rules import judge_quality
 from dropwise.llm.sharding import shard_documents
-from dropwise.llm.words import word_hashes
+from dropwise.llm.words import folded_words, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, block string"
 ENGLISH = "the of and to in that is was for with river house morning people water light under story winter garden".split()
@@ -196,6 +196,37 @@ def test_contamination_does_not_depend_on_the_number_of_documents(spark, monkeyp
         assert {(r["doc_id"], r["item_id"], r["start_word"]) for r in got} == {(k, k, 200) for k, _ in items}
 
 
+def test_rephrased_passages_are_found_wherever_brute_force_finds_them(spark):
+    rng = random.Random(12)
+    pool = [f"w{k}" for k in range(300)] + ENGLISH * 4
+    items = [(k, " ".join(rng.choices(pool, k=rng.randrange(20, 60))) + f". So it is u{k} v{k}.") for k in range(40)]
+    texts = []
+    for k, text in items * 3:
+        words = [rng.choice(pool) if rng.random() < rng.choice([0.05, 0.15, 0.3]) else w for w in text.split() if rng.random() > 0.1]
+        part = text.split()[: len(text.split()) // 3]  # a partial passage in front must not hide the full one
+        texts.append(" ".join([*rng.choices(pool, k=rng.randrange(400)), *part, *rng.choices(pool, k=60), *words, *rng.choices(pool, k=rng.randrange(300))]))
+    found = find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got, expected = {(r["doc_id"], r["item_id"]) for r in found.collect()}, set()
+    split = [(k, folded_words(text), answer_words(text)) for k, text in items]
+    for i, own in enumerate(map(folded_words, texts)):
+        for k, words, answer in split:
+            for a in range(0, max(1, len(own) - len(words) // 2), 2):
+                window = own[a : a + len(words) + 4]
+                common = lcs_length(words, window) / len(words)
+                if common >= 0.7 or common >= 0.5 and lcs_length(answer, window) == len(answer):
+                    expected.add((i, k))
+                    break
+    assert len(expected) > 60 and len(got & expected) >= 0.9 * len(expected)
+    assert all(k == i % 40 for i, k in got)
+
+
+@pytest.mark.parametrize("n", [1, 3])
+def test_benchmarks_may_have_fewer_items_than_tasks(spark, docs, n):
+    items = spark.createDataFrame([(k, f"what is it that {k} people saw by the river") for k in range(n)], "item_id long, text string").repartition(16)
+    copy = spark.createDataFrame([(7000, "what is it that 0 people saw by the river", "en", "s", 0, "", "")], SCHEMA)
+    assert [tuple(r)[:2] for r in find_contamination(docs.unionByName(copy), items).where("doc_id = 7000 AND common = 1").collect()] == [(7000, 0)]
+
+
 def test_common_subsequence_length():
     rng = random.Random(2)
     for _ in range(50):
