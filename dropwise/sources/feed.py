@@ -33,17 +33,17 @@ def parse_dates(feed: DataFrame) -> DataFrame:
     return feed.withColumns({c: parse_day_first(c) for c in DATE_COLUMNS})
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """Keep the version with the greatest ``recorded_at`` of every AWB.
+def latest_versions(feed: DataFrame, ids: tuple[str, ...] = ("awb_number",)) -> DataFrame:
+    """Keep the version with the greatest ``recorded_at`` of every AWB (or other ``ids``).
 
     A grouped ``max`` over a struct led by ``recorded_at`` is a hash aggregate with
     map-side partial aggregation, so repeats collapse before the shuffle. Versions
     tied on ``recorded_at`` are exact repeats; the struct order makes the pick
     deterministic anyway.
     """
-    rest = [c for c in feed.columns if c not in ("awb_number", "recorded_at")]
-    latest = feed.groupBy("awb_number").agg(F.max(F.struct("recorded_at", *rest)).alias("__v"))
-    return latest.select("awb_number", *[F.col(f"__v.{c}").alias(c) for c in rest], F.col("__v.recorded_at").alias("recorded_at"))
+    rest = [c for c in feed.columns if c not in (*ids, "recorded_at")]
+    latest = feed.groupBy(*ids).agg(F.max(F.struct("recorded_at", *rest)).alias("__v"))
+    return latest.select(*ids, *[F.col(f"__v.{c}").alias(c) for c in rest], F.col("__v.recorded_at").alias("recorded_at"))
 
 
 def current_lines(feed: DataFrame) -> DataFrame:

@@ -1,44 +1,29 @@
 """Merging feed batches into a stored current-lines table by AWB.
 
-Every merge writes the whole result as the table's next version, to a folder of
-its own, and readers use the newest version whose write was completed. A batch
-row older than the stored version of its AWB changes nothing, repeats change
-nothing, and re-merging the same batch yields an identical new version, so merges
-are idempotent and their result does not depend on how rows are split into
-batches. Batches may be empty.
+A batch row older than the stored version of its AWB changes nothing, repeats change nothing, and merging a batch again
+leaves the table as it is. So the result doesn't depend on how rows are split into batches. Batches may be empty. What a
+merge reads and writes is described in `line_store`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from dropwise.plans.storage import child_dirs, exists, store
 from dropwise.sources import feed
-
-
-def _newest(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """Number and folder of the newest completed version."""
-    for folder in reversed(child_dirs(spark, table)):
-        if exists(spark, f"{folder}/_SUCCESS"):
-            return int(folder.rsplit("/", 1)[1].split("-")[1]), folder
-    return None
+from dropwise.sources.line_store import LineStore
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current lines stored at ``table``."""
-    newest = _newest(spark, table)
-    if newest is None:
-        raise FileNotFoundError(f"no completed version of {table}")
-    return spark.read.parquet(newest[1])
+    lines = LineStore(spark, table)
+    if not lines.next_batch():
+        raise FileNotFoundError(f"no completed batch in {table}")
+    return lines.read()
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
-    """Merge raw feed rows into the table; returns the new version number."""
-    newest = _newest(spark, table)
-    merged, number = feed.current_lines(batch), 0
-    if newest is not None:
-        merged, number = feed.latest_versions(spark.read.parquet(newest[1]).unionByName(merged)), newest[0] + 1
-    store(merged.select(*feed.LINE_COLUMNS), f"{table}/version-{number:012d}-{uuid.uuid4().hex}")
+    """Merge raw feed rows into the table; returns the batch's number."""
+    lines = LineStore(spark, table)
+    number = lines.next_batch()
+    lines.append(feed.current_lines(batch), number)
     return number

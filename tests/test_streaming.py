@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from dropwise.operators import enrich, vendors
-from dropwise.sources import feed, upsert
+from dropwise.sources import feed, line_store, upsert
 from dropwise.sources.tables import Inputs, read_table
 from dropwise.streaming import feed_stream, store
 
@@ -46,13 +46,32 @@ def test_upsert_takes_empty_batches_and_ignores_partial_writes(spark, sf0001, tm
     assert upsert.read_current(spark, table).count() == 0
     upsert.merge_batch(spark, table, raw)
     # what a crash would leave: a newer version with some of its files and no mark of completion
-    partial = tmp_path / "lines" / f"version-{9:012d}-partial"
-    raw.limit(5).write.parquet(str(partial))
+    partial = tmp_path / "lines" / f"batch-{9:012d}-partial"
+    raw.limit(5).selectExpr("*", "0 AS bucket").write.partitionBy("bucket").parquet(str(partial))
     (partial / "_SUCCESS").rename(tmp_path / "mark")
     upsert.merge_batch(spark, table, raw.where("false"))
     assert _rows(upsert.read_current(spark, table)) == _rows(feed.current_lines(raw))
 
 
+def test_buckets_are_compacted_and_looked_up_alone(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_store, "RUNS", 3)
+    raw = read_table(spark, sf0001, "shipments")
+    lines = line_store.LineStore(spark, str(tmp_path / "lines"))
+    parts = _split_by_time(raw, 7)
+    for k, p in enumerate(parts):
+        lines.append(feed.current_lines(p), k)
+        lines.append(feed.current_lines(p), k)  # a second attempt at the same batch
+    assert any(f.name.startswith("compacted") for f in (tmp_path / "lines").iterdir())
+    assert max(map(len, lines._folders(None, None).values())) <= 3 + 1
+    assert _rows(lines.read()) == _rows(feed.current_lines(raw))
+    early = feed.current_lines(parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]))
+    assert _rows(lines.read(before=4)) == _rows(early)
+    some = raw.select("awb_number").limit(3).distinct()
+    found = lines.lookup(some, 7)
+    assert _rows(found) == _rows(feed.current_lines(raw).join(some, "awb_number", "left_semi"))
+    assert len({f.split("bucket=")[1].split("/")[0] for f in found.inputFiles() if "bucket=" in f}) <= 3
+
+
 def test_store_reads_one_completed_attempt_per_batch(spark, tmp_path):
     path = str(tmp_path / "store")
     assert store.read(spark, path) is None
