@@ -9,19 +9,25 @@ what the earlier sub-ranges contribute (their total, or their last row).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.functions.joins import null_safe_join
 
 DEFAULT_SPLITS = 64
+#: Stores a table under a name and returns the stored one.
+Keep = Callable[[DataFrame, str], DataFrame]
 SPLIT = "__split"
 
 
-def with_ordered_split(df: DataFrame, groups: list[str], value: str, splits: int = DEFAULT_SPLITS) -> DataFrame:
+def with_ordered_split(df: DataFrame, groups: list[str], value: str, splits: int = DEFAULT_SPLITS, keep: Keep = lambda df, name: df) -> DataFrame:
     """Add ``__split``: the sub-range of ``value`` within its group, ascending; NULL values get -1.
 
-    Equal values always share a sub-range, so ties never straddle two of them.
+    Equal values always share a sub-range, so ties never straddle two of them. The
+    bounds are approximate, and the result is read more than once: ``keep`` should
+    store them, so that a branch that is computed again cuts at the same values.
     """
     fractions = [i / splits for i in range(1, splits)]
     bounds = (
@@ -29,7 +35,7 @@ def with_ordered_split(df: DataFrame, groups: list[str], value: str, splits: int
         .groupBy(*groups)
         .agg(F.percentile_approx(value, fractions, 1000).alias("__bounds"))
     )
-    joined = null_safe_join(df, bounds, groups, "left")
+    joined = null_safe_join(df, keep(bounds, "range-bounds"), groups, "left")
     split = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(
         F.size(F.filter("__bounds", lambda b: b < F.col(value)))
     )
@@ -49,13 +55,14 @@ def running_sum(
     out: str,
     first_out: str | None = None,
     splits: int = DEFAULT_SPLITS,
+    keep: Keep = lambda df, name: df,
 ) -> DataFrame:
     """Add ``out`` = ``SUM(value) OVER (PARTITION BY groups ORDER BY value, *order)``.
 
     ``value`` leads the order ascending with NULLs first; ``order`` breaks ties.
     With ``first_out`` also flags the first row of every group.
     """
-    s = with_ordered_split(df, groups, value, splits)
+    s = with_ordered_split(df, groups, value, splits, keep)
     part = [*groups, SPLIT]
     w = Window.partitionBy(*part).orderBy(F.col(value).asc_nulls_first(), *order)
     s = s.withColumns({"__in": F.sum(value).over(w), "__rn": F.row_number().over(w)})
@@ -81,6 +88,7 @@ def previous_row(
     tiebreak: str,
     carried: list[str],
     splits: int = DEFAULT_SPLITS,
+    keep: Keep = lambda df, name: df,
 ) -> DataFrame:
     """Add ``prev_<c>`` for every carried column: ``LAG(c)`` over ``PARTITION BY groups
     ORDER BY lead, value, tiebreak`` (all ascending, NULLs first).
@@ -89,7 +97,7 @@ def previous_row(
     (groups, lead); ``tiebreak`` must make the order total. The first row of every
     sub-range takes the last row of the sub-range before it.
     """
-    s = with_ordered_split(df, [*groups, lead], value, splits)
+    s = with_ordered_split(df, [*groups, lead], value, splits, keep)
     part = [*groups, lead, SPLIT]
     order = [F.col(value).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
     w = Window.partitionBy(*part).orderBy(*order)

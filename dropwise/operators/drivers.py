@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropwise.functions.joins import null_safe_join
-from dropwise.functions.running import sum_or_null, previous_row, running_sum
+from dropwise.functions.joins import look_up, null_safe_join
+from dropwise.functions.running import Keep, previous_row, running_sum, sum_or_null
 from dropwise.operators import vendors as vendors_sql
 
 ROLLUP_MAX = ("net_volume", "hub", "order_placed_date", "customer_id", "new_vendor_id", "weight_bucket", "distance_category", "zip_code")
@@ -31,31 +31,34 @@ MATCH_COLUMNS = (
     "hub_index",
 )
 HANDOFF_COLUMNS = (*MATCH_COLUMNS, "hub_driver_rank", "new_driver_id")
+#: Drivers whose ids share this many first characters are summed together.
+RANGE_CHARS = 10
 DAY_VENDOR = ("order_placed_date", "new_vendor_id")
 DAY_VENDOR_HUB = ("order_placed_date", "new_vendor_id", "hub")
 
 
-def delayed_order_rollup(alloc: DataFrame, customers: DataFrame) -> DataFrame:
+def delayed_order_rollup(alloc: DataFrame, customers: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
     """One row per reallocated late order; every column is its own maximum.
 
     Lines are first reduced per (order, customer) so the customer join touches
-    orders, not lines; the maxima compose, so the result is unchanged.
+    orders, not lines; the maxima compose, so the result is unchanged. ``frequent``
+    names the customers with the most rows (see ``look_up``).
     """
     late = alloc.where(F.col("delay_status") != 0)
     per_customer = late.groupBy("order_number", "customer_id").agg(
         *[F.max(c).alias(c) for c in ROLLUP_MAX if c not in ("customer_id", "zip_code")]
     )
-    with_zip = per_customer.join(customers.select("customer_id", "zip_code"), "customer_id", "left")
+    with_zip = look_up(per_customer, customers.select("customer_id", "zip_code"), "customer_id", frequent)
     return with_zip.groupBy("order_number").agg(*[F.max(c).alias(c) for c in ROLLUP_MAX])
 
 
-def order_load_sequence(rollup: DataFrame) -> DataFrame:
+def order_load_sequence(rollup: DataFrame, keep: Keep = lambda df, name: df) -> DataFrame:
     """Running volumes within each hub and across the day's hubs, per (day, vendor).
 
     The day's running volume is the hub's running volume plus the totals of the
     hubs before it, taken from a small per-hub table. The hub's running volume is
     summed over sub-ranges of volume, so even one very busy hub is spread over
-    many tasks.
+    many tasks. ``keep`` stores their bounds, so that all branches share them.
     """
     seq = running_sum(
         rollup,
@@ -64,6 +67,7 @@ def order_load_sequence(rollup: DataFrame) -> DataFrame:
         [F.col("order_number").asc_nulls_first(), F.col("customer_id").asc_nulls_first()],
         "__run",
         "__first",
+        keep=keep,
     )
     hubs = rollup.groupBy(*DAY_VENDOR_HUB).agg(F.sum("net_volume").alias("__hub_total"))
     hub_order = Window.partitionBy(*DAY_VENDOR).orderBy(F.col("hub").asc_nulls_first())
@@ -85,14 +89,21 @@ def order_load_sequence(rollup: DataFrame) -> DataFrame:
 
 
 def fleet_capacity_ladder(prepared_fleet: DataFrame) -> DataFrame:
-    """Running capacity per vendor, best rating first then driver id; repeats share a value."""
-    w = Window.partitionBy("vendor_id").orderBy(F.col("driver_rating").desc(), F.col("driver_id").asc())
-    return prepared_fleet.select(
-        "vendor_id",
-        "driver_id",
-        "driver_rating",
-        "capacity",
-        F.sum("capacity").over(w).cast("decimal(22,4)").alias("cumul_capacity"),
+    """Running capacity per vendor, best rating first then driver id; repeats share a value.
+
+    Drivers of one rating whose ids start alike are neighbours in that order. Each such range is summed on its own and
+    shifted by the totals of the ranges before it, so no task sorts a whole vendor.
+    """
+    part = ["vendor_id", "driver_rating", "__range"]
+    ranged = prepared_fleet.select("vendor_id", "driver_id", "driver_rating", "capacity", F.left("driver_id", F.lit(RANGE_CHARS)).alias("__range"))
+    before = Window.partitionBy("vendor_id").orderBy(F.col("driver_rating").desc(), F.col("__range").asc())
+    offsets = ranged.groupBy(*part).agg(F.sum("capacity").alias("__total")).select(
+        *part, F.sum("__total").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("__offset")
+    )
+    within = ranged.withColumn("__run", F.sum("capacity").over(Window.partitionBy(*part).orderBy("driver_id")))
+    total = sum_or_null(F.col("__offset"), F.col("__run"))
+    return null_safe_join(within, offsets, part, "left").select(
+        "vendor_id", "driver_id", "driver_rating", "capacity", total.cast("decimal(22,4)").alias("cumul_capacity")
     )
 
 
@@ -205,14 +216,14 @@ def final_allocation(alloc: DataFrame, handoff: DataFrame) -> DataFrame:
     return out.select(*alloc.columns, new.alias("new_driver_id"))
 
 
-def driver_change_markers(matched: DataFrame) -> DataFrame:
+def driver_change_markers(matched: DataFrame, keep: Keep = lambda df, name: df) -> DataFrame:
     """Previous capacity along the day's sequence, and the running volume where the driver changes.
 
     The day's sequence runs by hub, then running volume, then order. The previous
     row is looked up per hub and volume sub-range, so no (day, vendor) sorts in one task.
     """
     prev = previous_row(
-        matched, list(DAY_VENDOR), "hub", "day_cum_volume", "order_number", ["driver_id", "cumul_capacity"]
+        matched, list(DAY_VENDOR), "hub", "day_cum_volume", "order_number", ["driver_id", "cumul_capacity"], keep=keep
     )
     changed = F.col("prev_driver_id").isNotNull() & F.col("driver_id").isNotNull() & (F.col("prev_driver_id") != F.col("driver_id"))
     return prev.select(

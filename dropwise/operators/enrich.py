@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dropwise.config import DEFAULTS, Settings
 from dropwise.sources import feed as feed_sql
 from dropwise.functions.hashing import seeded_int
+from dropwise.functions.joins import look_up
 
 FLEET_COLUMNS = ("driver_id", "vehicle_type", "vehicle_number", "fuel_chip_code", "capacity", "vehicle_model", "vendor_id")
 
@@ -69,17 +70,19 @@ def shipment_lead_times(df: DataFrame) -> DataFrame:
 
 
 def shipment_distance(
-    df: DataFrame, customers: DataFrame, distances: DataFrame, settings: Settings = DEFAULTS
+    df: DataFrame, customers: DataFrame, distances: DataFrame, settings: Settings = DEFAULTS, frequent: DataFrame | None = None
 ) -> DataFrame:
     """Each line with its customer's hub-to-zip distance and distance band.
 
     Repeated distances rows repeat the line, as a plain join does. Whether the
     distances side is broadcast is left to Spark's size check (the planner's
-    estimate, then the measured size under adaptive execution).
+    estimate, then the measured size under adaptive execution). One bulk buyer may
+    hold a large share of the lines, so customers are looked up with ``look_up``,
+    which takes the most ``frequent`` ones.
     """
     cust = customers.select("customer_id", F.col("hub_code").alias("__hub"), F.col("zip_code").alias("__zip"))
     dist = distances.select(F.col("hub_code").alias("__hub"), F.col("zip_code").alias("__zip"), "distance_km")
-    out = df.join(cust, "customer_id", "left").join(dist, ["__hub", "__zip"], "left")
+    out = look_up(df, cust, "customer_id", frequent).join(dist, ["__hub", "__zip"], "left")
     return out.withColumn("distance_category", _banded(F.col("distance_km"), settings.distance_bands)).select(
         *df.columns, "distance_km", "distance_category"
     )
@@ -132,6 +135,7 @@ def enriched_lines(
     fleet: DataFrame,
     rate_card: DataFrame,
     settings: Settings = DEFAULTS,
+    frequent: DataFrame | None = None,
 ) -> DataFrame:
     """Current lines through volume, lead times, distance, incumbent and baseline price.
 
@@ -141,7 +145,7 @@ def enriched_lines(
     """
     vol = shipment_volume(lines, products, settings)
     timed = shipment_lead_times(vol)
-    dist = shipment_distance(timed, customers, distances.dropDuplicates(["hub_code", "zip_code"]), settings)
+    dist = shipment_distance(timed, customers, distances.dropDuplicates(["hub_code", "zip_code"]), settings, frequent)
     inc = shipment_incumbent(dist, fleet_prepare(fleet, settings).dropDuplicates(["driver_id"]))
     return shipment_baseline_price(inc, rate_card_enrich(rate_card, settings), settings)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
 from dropwise.functions.dates import parse_day_first
+from dropwise.functions.joins import look_up
 from dropwise.operators import vendors as vendors_sql
 
 
@@ -31,9 +32,12 @@ def hub_delay_summary(lines: DataFrame) -> DataFrame:
     return _delay_profile(lines, "hub")
 
 
-def zip_delay_summary(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """The same profile per customer locality zip; unknown customers fall in the NULL zip."""
-    with_zip = lines.select("customer_id", "delay").join(customers.select("customer_id", "zip_code"), "customer_id", "left")
+def zip_delay_summary(lines: DataFrame, customers: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
+    """The same profile per customer locality zip; unknown customers fall in the NULL zip.
+
+    ``frequent`` names the customers with the most lines (see ``look_up``).
+    """
+    with_zip = look_up(lines.select("customer_id", "delay"), customers.select("customer_id", "zip_code"), "customer_id", frequent)
     return _delay_profile(with_zip, "zip_code")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
+from dropwise.functions.joins import look_up
 from dropwise.functions.numeric import mean_of_cents, mean_of_means, mean_parts, share_of
 from dropwise.operators import drivers as drivers_sql
 from dropwise.operators import rfm as rfm_sql
@@ -15,11 +16,16 @@ def _late(df: DataFrame) -> DataFrame:
     return df.where(F.col("delay_status").isin(1, 2))
 
 
-def priority_zip_shipments(final: DataFrame, customers: DataFrame, priority: DataFrame) -> DataFrame:
-    """Allocated lines of customers living in a priority zip, with that zip."""
+def _in_priority_zips(lines: DataFrame, customers: DataFrame, priority: DataFrame, frequent: DataFrame | None) -> DataFrame:
+    """Lines of customers in a priority zip; ``frequent`` names the customers with the most lines (see ``look_up``)."""
     zips = F.broadcast(priority.select("zip_code").where(F.col("zip_code").isNotNull()))
     cust = customers.select("customer_id", "zip_code").where(F.col("zip_code").isNotNull()).join(zips, "zip_code", "left_semi")
-    return final.join(cust, "customer_id").select(*final.columns, "zip_code")
+    return look_up(lines, cust, "customer_id", frequent).where(F.col("zip_code").isNotNull())
+
+
+def priority_zip_shipments(final: DataFrame, customers: DataFrame, priority: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
+    """Allocated lines of customers living in a priority zip, with that zip."""
+    return _in_priority_zips(final, customers, priority, frequent)
 
 
 def order_costs(lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -133,11 +139,9 @@ def zip_delay_spend_share(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def zip_company_delay(company: DataFrame, customers: DataFrame, priority: DataFrame) -> DataFrame:
+def zip_company_delay(company: DataFrame, customers: DataFrame, priority: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
     """Mean delay of store-fault late lines per priority zip."""
-    zips = F.broadcast(priority.select("zip_code").where(F.col("zip_code").isNotNull()))
-    cust = customers.select("customer_id", "zip_code").where(F.col("zip_code").isNotNull()).join(zips, "zip_code", "left_semi")
-    return company.join(cust, "customer_id").groupBy("zip_code").agg(F.avg("delay").alias("company_avg_delay"))
+    return _in_priority_zips(company.select("customer_id", "delay"), customers, priority, frequent).groupBy("zip_code").agg(F.avg("delay").alias("company_avg_delay"))
 
 
 def zip_delay_report(share: DataFrame, company_delay: DataFrame) -> DataFrame:

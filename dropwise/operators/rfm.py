@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
@@ -10,16 +10,21 @@ from dropwise.functions.ranking import global_rank
 from dropwise.sources import feed as feed_sql
 
 
-def recency(headers: DataFrame) -> DataFrame:
+def customer_orders(headers: DataFrame) -> DataFrame:
+    """Per customer, the latest order date and the number of distinct orders: what recency and frequency rank."""
+    return headers.groupBy("customer_id").agg(
+        F.max("order_placed_date").alias("last_order_date"), F.count_distinct("order_number").alias("order_count")
+    )
+
+
+def recency(orders: DataFrame) -> DataFrame:
     """Latest order date per customer; the most recent ranks 1 (ties share, gaps follow)."""
-    last = headers.groupBy("customer_id").agg(F.max("order_placed_date").alias("last_order_date"))
-    return global_rank(last, "last_order_date", "recency_rank").select("customer_id", "last_order_date", "recency_rank")
+    return global_rank(orders, "last_order_date", "recency_rank").select("customer_id", "last_order_date", "recency_rank")
 
 
-def frequency(headers: DataFrame) -> DataFrame:
+def frequency(orders: DataFrame) -> DataFrame:
     """Distinct orders per customer; the most orders ranks 1."""
-    counts = headers.groupBy("customer_id").agg(F.count_distinct("order_number").alias("order_count"))
-    return global_rank(counts, "order_count", "frequency_rank").select("customer_id", "order_count", "frequency_rank")
+    return global_rank(orders, "order_count", "frequency_rank").select("customer_id", "order_count", "frequency_rank")
 
 
 def monetary(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -68,8 +73,15 @@ def normalized(scored: DataFrame) -> DataFrame:
 
 
 def zip_scores(norm: DataFrame) -> DataFrame:
-    """Mean normalised score per zip code (exact text; NULL zip is its own row)."""
-    return norm.groupBy("zip_code").agg(F.avg("rfm_metric").alias("avg_metric"))
+    """Mean normalised score per zip code (exact text; NULL zip is its own row).
+
+    The scores' exact products are summed and divided once, so the mean doesn't depend on the order in which rows arrive.
+    """
+    sums = norm.groupBy("zip_code").agg(
+        F.sum("rfm_product").alias("__sum"), F.max("rfm_product").alias("__max"), F.count("rfm_product").alias("__n")
+    )
+    top = F.max("__max").over(Window.partitionBy()).cast("double")  # one row per zip code
+    return sums.select("zip_code", F.when(top != 0, F.col("__sum").cast("double") / (top * F.col("__n"))).alias("avg_metric"))
 
 
 def priority_zips(zips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

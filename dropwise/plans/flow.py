@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.config import DEFAULTS, Settings
+from dropwise.functions.joins import frequent_keys
 from dropwise.operators import drivers, enrich, reports, rfm, vendors
 from dropwise.operators.sampling import shipment_sample
 from dropwise.plans.storage import new_table_path, store
@@ -72,6 +73,12 @@ class DeliveryFlow:
             return shipment_sample(self.current_lines, self.settings)
         return self.current_lines
 
+    @cached_property
+    def frequent_customers(self) -> DataFrame:
+        """Customers with the most feed rows, whom joins treat apart."""
+        frequent = frequent_keys(self.inputs.shipments, "customer_id")
+        return self.keep(frequent, "frequent_customers") if self.keep else frequent
+
     @cached_property
     def prepared_fleet(self) -> DataFrame:
         return enrich.fleet_prepare(self.inputs.fleet, self.settings)
@@ -81,13 +88,17 @@ class DeliveryFlow:
         return enrich.rate_card_enrich(self.inputs.rate_card, self.settings)
 
     # -- RFM ---------------------------------------------------------------
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        return self._reused(rfm.customer_orders(self.headers), "customer_orders")
+
     @cached_property
     def recency(self) -> DataFrame:
-        return rfm.recency(self.headers)
+        return rfm.recency(self.customer_orders)
 
     @cached_property
     def frequency(self) -> DataFrame:
-        return rfm.frequency(self.headers)
+        return rfm.frequency(self.customer_orders)
 
     @cached_property
     def monetary(self) -> DataFrame:
@@ -125,7 +136,9 @@ class DeliveryFlow:
     @cached_property
     def baseline(self) -> DataFrame:
         i = self.inputs
-        return enrich.enriched_lines(self.lines, i.products, i.customers, i.distances, i.fleet, i.rate_card, self.settings)
+        return enrich.enriched_lines(
+            self.lines, i.products, i.customers, i.distances, i.fleet, i.rate_card, self.settings, self.frequent_customers
+        )
 
     @cached_property
     def split(self) -> DataFrame:
@@ -166,11 +179,11 @@ class DeliveryFlow:
     # -- drivers ---------------------------------------------------------
     @cached_property
     def rollup(self) -> DataFrame:
-        return drivers.delayed_order_rollup(self.vendor_allocation_reused, self.inputs.customers)
+        return drivers.delayed_order_rollup(self.vendor_allocation_reused, self.inputs.customers, self.frequent_customers)
 
     @cached_property
     def load_sequence(self) -> DataFrame:
-        return drivers.order_load_sequence(self.rollup)
+        return drivers.order_load_sequence(self._reused(self.rollup, "rollup"), self._reused)
 
     @cached_property
     def ladder(self) -> DataFrame:
@@ -199,7 +212,7 @@ class DeliveryFlow:
     # -- reports ---------------------------------------------------------
     def priority_zip_shipments(self, final: DataFrame | None = None) -> DataFrame:
         final = self.final_allocation if final is None else final
-        return reports.priority_zip_shipments(final, self.inputs.customers, self.priority_zips)
+        return reports.priority_zip_shipments(final, self.inputs.customers, self.priority_zips, self.frequent_customers)
 
     def priority_zip_allocation(self) -> DataFrame:
         """Lines of the priority zips with their vendors: all that cost and delay reports need, without the drivers."""
@@ -217,7 +230,7 @@ class DeliveryFlow:
         return reports.zip_delay_spend_share(prio, self.inputs.products)
 
     def zip_company_delay(self) -> DataFrame:
-        return reports.zip_company_delay(self.company_lines, self.inputs.customers, self.priority_zips)
+        return reports.zip_company_delay(self.company_lines, self.inputs.customers, self.priority_zips, self.frequent_customers)
 
     def zip_delay_report(self, prio: DataFrame | None = None) -> DataFrame:
         return reports.zip_delay_report(self.zip_delay_spend_share(prio), self.zip_company_delay())

@@ -66,11 +66,11 @@ def shipment_sample(spark: SparkSession, base: str) -> DataFrame:
 
 # -- RFM -------------------------------------------------------------------------
 def rfm_recency(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).recency
+    return _stored(spark, base, "rfm_recency", lambda flow: flow.recency)
 
 
 def rfm_frequency(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).frequency
+    return _stored(spark, base, "rfm_frequency", lambda flow: flow.frequency)
 
 
 def rfm_monetary(spark: SparkSession, base: str) -> DataFrame:
@@ -78,43 +78,41 @@ def rfm_monetary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rfm_customer_ranks(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).customer_ranks
+    return _stored(spark, base, "rfm_customer_ranks", lambda flow: flow.customer_ranks)
 
 
 def rfm_score(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).rfm_score
+    return _stored(spark, base, "rfm_score", lambda flow: flow.rfm_score)
 
 
 def rfm_score_normalized(spark: SparkSession, base: str) -> DataFrame:
     """Store and return the customer RFM table."""
-    return store_table(DeliveryFlow(spark, base).rfm_normalized, "customer_rfm")
+    return _stored(spark, base, "customer_rfm", lambda flow: flow.rfm_normalized)
 
 
 def zip_rfm(spark: SparkSession, base: str) -> DataFrame:
     """Store and return the zip score table."""
-    return store_table(DeliveryFlow(spark, base).zip_rfm, "zip_rfm")
+    return _stored(spark, base, "zip_rfm", lambda flow: flow.zip_rfm)
 
 
 def zip_rfm_highest(spark: SparkSession, base: str) -> DataFrame:
-    flow = DeliveryFlow(spark, base)
-    return rfm.highest_zips(flow.zip_rfm, flow.settings)
+    return _stored(spark, base, "zip_rfm_highest", lambda flow: rfm.highest_zips(flow.zip_rfm, flow.settings))
 
 
 def priority_zips(spark: SparkSession, base: str) -> DataFrame:
-    return DeliveryFlow(spark, base).priority_zips
+    return _stored(spark, base, "priority_zips", lambda flow: flow.priority_zips)
 
 
 def priority_zip_customers(spark: SparkSession, base: str) -> DataFrame:
-    flow = DeliveryFlow(spark, base)
-    return rfm.priority_customers(flow.rfm_normalized, flow.priority_zips)
+    return _stored(spark, base, "priority_zip_customers", lambda flow: rfm.priority_customers(flow.rfm_normalized, flow.priority_zips))
 
 
 def rfm_customer_segments(spark: SparkSession, base: str) -> DataFrame:
-    return segments.rfm_customer_segments(DeliveryFlow(spark, base).customer_ranks)
+    return _stored(spark, base, "customer_segments", lambda flow: segments.rfm_customer_segments(flow.customer_ranks))
 
 
 def rfm_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
-    return segments.rfm_kmeans_segments(DeliveryFlow(spark, base).rfm_features())
+    return _stored(spark, base, "customer_clusters", lambda flow: segments.rfm_kmeans_segments(flow.rfm_features()))
 
 
 # -- enrichment ------------------------------------------------------------------
@@ -136,12 +134,12 @@ def shipment_lead_times(spark: SparkSession, base: str) -> DataFrame:
 
 def shipment_distance(spark: SparkSession, base: str) -> DataFrame:
     flow = DeliveryFlow(spark, base)
-    return enrich.shipment_distance(flow.lead_times, flow.inputs.customers, flow.inputs.distances)
+    return enrich.shipment_distance(flow.lead_times, flow.inputs.customers, flow.inputs.distances, frequent=flow.frequent_customers)
 
 
 def shipment_incumbent(spark: SparkSession, base: str) -> DataFrame:
     flow = DeliveryFlow(spark, base)
-    dist = enrich.shipment_distance(flow.lead_times, flow.inputs.customers, flow.inputs.distances)
+    dist = enrich.shipment_distance(flow.lead_times, flow.inputs.customers, flow.inputs.distances, frequent=flow.frequent_customers)
     return enrich.shipment_incumbent(dist, flow.prepared_fleet)
 
 
@@ -206,7 +204,7 @@ def driver_match_per_hub(spark: SparkSession, base: str) -> DataFrame:
 
 
 def driver_change_markers(spark: SparkSession, base: str) -> DataFrame:
-    return _stored(spark, base, "driver_change_markers", lambda flow: drivers.driver_change_markers(flow.matched))
+    return _stored(spark, base, "driver_change_markers", lambda flow: drivers.driver_change_markers(flow.matched, flow.keep))
 
 
 def driver_hub_rank(spark: SparkSession, base: str) -> DataFrame:
@@ -352,7 +350,7 @@ def hub_delay_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def zip_delay_summary(spark: SparkSession, base: str) -> DataFrame:
     flow = DeliveryFlow(spark, base)
-    return profiles.zip_delay_summary(flow.current_lines, flow.inputs.customers)
+    return profiles.zip_delay_summary(flow.current_lines, flow.inputs.customers, flow.frequent_customers)
 
 
 def vendor_scorecard(spark: SparkSession, base: str) -> DataFrame:
@@ -412,8 +410,8 @@ def approx_active_customers_by_zip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_line_risk_model(spark: SparkSession, base: str) -> DataFrame:
-    flow = DeliveryFlow(spark, base, reuse=False)
-    return risk.late_line_risk(risk.risk_features(flow.split, flow.inputs.products))
+    features = _stored(spark, base, "risk_features", lambda flow: risk.risk_features(flow.split, flow.inputs.products))
+    return risk.late_line_risk(features)
 
 
 def customer_reorder_model(spark: SparkSession, base: str) -> DataFrame:

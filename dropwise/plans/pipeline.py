@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from dropwise.config import DEFAULTS, Settings
+from dropwise.functions.joins import frequent_keys
 from dropwise.operators import drivers, enrich, reports, rfm, vendors
 from dropwise.plans.storage import completed_attempt, input_mark, store, work_root
 from dropwise.sources import feed
@@ -66,8 +67,11 @@ class Run:
         lines = self.stage("current_lines", lambda: feed.current_lines(i.shipments))
         headers = feed.order_headers(i.order_headers)
 
+        orders = self.stage("customer_orders", lambda: rfm.customer_orders(headers))
+        frequent = self.stage("frequent_customers", lambda: frequent_keys(lines, "customer_id"))
+
         def customer_rfm():
-            ranks = rfm.customer_ranks(i.customers, rfm.recency(headers), rfm.frequency(headers), rfm.monetary(lines, i.products))
+            ranks = rfm.customer_ranks(i.customers, rfm.recency(orders), rfm.frequency(orders), rfm.monetary(lines, i.products))
             return rfm.normalized(rfm.score(ranks))
 
         norm = self.stage("customer_rfm", customer_rfm)
@@ -79,7 +83,7 @@ class Run:
             return None
 
         def split():
-            return vendors.delay_split(enrich.enriched_lines(lines, i.products, i.customers, i.distances, i.fleet, i.rate_card, s))
+            return vendors.delay_split(enrich.enriched_lines(lines, i.products, i.customers, i.distances, i.fleet, i.rate_card, s, frequent))
 
         late_split = self.stage("delay_split", split)
         offers = enrich.rate_card_enrich(i.rate_card, s)
@@ -88,7 +92,8 @@ class Run:
             return None
 
         def final():
-            seq = drivers.order_load_sequence(drivers.delayed_order_rollup(alloc, i.customers))
+            rollup = self.stage("delayed_orders", lambda: drivers.delayed_order_rollup(alloc, i.customers, frequent))
+            seq = drivers.order_load_sequence(rollup, lambda bounds, name: self.stage(name, lambda: bounds))
             ladder = drivers.fleet_capacity_ladder(enrich.fleet_prepare(i.fleet, s))
             handoff = drivers.driver_hub_handoff(drivers.driver_hub_rank(drivers.driver_match(seq, ladder)))
             return drivers.final_allocation(alloc, handoff)
@@ -96,7 +101,7 @@ class Run:
         final_alloc = self.stage("final_allocation", final)
         if stop_after == "final_allocation":
             return None
-        prio_lines = self.stage("priority_zip_shipments", lambda: reports.priority_zip_shipments(final_alloc, i.customers, prio))
+        prio_lines = self.stage("priority_zip_shipments", lambda: reports.priority_zip_shipments(final_alloc, i.customers, prio, frequent))
         per_zip = self.stage("zip_cost_savings", lambda: reports.zip_cost_savings(reports.order_costs(prio_lines, i.products, s)))
         self.stage("net_cost_savings", lambda: reports.net_cost_savings(per_zip))
 
@@ -104,7 +109,7 @@ class Run:
             faulty = vendors.company_fault_orders(late_split)
             company = vendors.company_fault_shipments(late_split, faulty)
             share = reports.zip_delay_spend_share(prio_lines, i.products)
-            return reports.zip_delay_report(share, reports.zip_company_delay(company, i.customers, prio))
+            return reports.zip_delay_report(share, reports.zip_company_delay(company, i.customers, prio, frequent))
 
         self.stage("zip_delay_report", zip_delay)
         late_lines = reports.late_order_lines(lines, headers, i.products)

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dropwise.operators import drivers, enrich, vendors
@@ -83,6 +84,17 @@ def _ladder(spark):
     return drivers.fleet_capacity_ladder(fleet)
 
 
+def test_ladder_in_ranges_equals_the_plain_window(spark):
+    """One vendor, ids of several lengths, repeated drivers and missing capacities."""
+    ids = [f"driver{i * 37 % 5000:07d}" for i in range(400)] + ["a", "driver", "driver00001"]
+    rows = [("V" if i % 50 else None, d, 4 + i % 3, None if i % 9 == 0 else D(i % 23)) for i, d in enumerate(ids)]
+    fleet = spark.createDataFrame(rows + rows[5:30], "vendor_id string, driver_id string, driver_rating int, capacity decimal(12,4)")
+    w = Window.partitionBy("vendor_id").orderBy(F.col("driver_rating").desc(), F.col("driver_id").asc())
+    expected = fleet.withColumn("cumul_capacity", F.sum("capacity").over(w).cast("decimal(22,4)"))
+    got = drivers.fleet_capacity_ladder(fleet)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def _rollup(spark, day=dt.date(2023, 2, 1)):
     rows = [(1, "H1", 10), (2, "H1", 12), (3, "H2", 5), (4, "H2", 28), (5, "H3", 30), (6, "H3", 40)]
     return spark.createDataFrame(

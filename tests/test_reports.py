@@ -107,7 +107,8 @@ def test_rfm_hand_case(spark):
     )
     prod = _products(spark, {"P": "100", "Q": "100", "R": "250"})
     customers = spark.createDataFrame([(1, "A", "H"), (2, "A", "H"), (3, "B", "H"), (4, "C", "H")], "customer_id bigint, zip_code string, hub_code string")
-    ranks = rfm.customer_ranks(customers, rfm.recency(headers), rfm.frequency(headers), rfm.monetary(lines, prod))
+    orders = rfm.customer_orders(headers)
+    ranks = rfm.customer_ranks(customers, rfm.recency(orders), rfm.frequency(orders), rfm.monetary(lines, prod))
     norm = rfm.normalized(rfm.score(ranks))
     got = {r["customer_id"]: (r["recency_rank"], r["frequency_rank"], r["monetary_rank"], r["rfm_metric"]) for r in norm.collect()}
     assert got[1][:3] == (1, 1, 2) and abs(got[1][3] - 1 / 6) < 1e-12
