@@ -9,13 +9,14 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from dropwise.llm.contamination import answer_words, find_contamination, lcs_length
 from dropwise.llm.language import identify_languages
 from dropwise.llm.licenses import align, find_licenses, increasing
 from dropwise.llm.neardup import near_duplicates
 from dropwise.llm.perplexity import judge_perplexity, kneser_ney, ngrams
-from dropwise.llm.pieces import MODEL_FILE, Vocabulary, cut_states, decode_documents, encode_documents
+from dropwise.llm.pieces import MODEL_FILE, Vocabulary, chunk_edges, decode_documents, encode_documents
 from dropwise.llm.rules import judge_quality
 from dropwise.llm.sharding import shard_documents
 from dropwise.llm.words import folded_words, word_hashes
@@ -260,20 +261,29 @@ def vocabulary():
     return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
-def score(v, ids):
-    return sum(v.pieces[v.texts[i]][0] for i in ids if isinstance(v.texts[i], str))
+def made_up_texts(n):
+    """Short texts of few letters, whose merges depend on each other, with runs of spaces, signs and letters outside the vocabulary."""
+    rng = random.Random(5)
+    alphabets = ["aab", "there in", "ab  \n", "erinstonhe", "=-", "de🦆 ß\t漢字", "the then there thing 1999,"]
+    return ["".join(rng.choices(rng.choice(alphabets), k=rng.randrange(1, 300))) for _ in range(n)] + ["a" * 500, " " * 300, "\n" * 99]
 
 
-def test_chunks_join_to_the_best_path(vocabulary):
-    rng = random.Random(3)
-    parts = ["a", "the", "ing", "  ", " ", "\n", "é", "x", "tion", "▁", "漢", "er"]
-    for trial in range(40):
-        text = " " + "".join(rng.choice(parts if trial % 3 else "thetionsabcer") for _ in range(150))
-        size = rng.choice([17, 33, 64])
-        chunks = [text[k : k + size + vocabulary.longest - 1] for k in range(0, len(text), size)]
-        states = cut_states(np.stack([vocabulary.transfer(c, min(size, len(c))) for c in chunks]))
-        ids = [i for c, a, b in zip(chunks, states, states[1:]) for i in vocabulary.encode(c[a : min(size, len(c)) + b])]
-        assert vocabulary.decode(ids) == text and score(vocabulary, ids) == pytest.approx(score(vocabulary, vocabulary.encode(text)))
+def test_ids_are_those_of_the_model(vocabulary):
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    for text in made_up_texts(300):
+        assert vocabulary.encode(" " + text) == model.encode(text)
+
+
+def test_chunks_get_the_ids_of_the_whole_text(vocabulary):
+    reach = vocabulary.longest
+    for text in made_up_texts(200):
+        for size in (reach, 41):
+            cuts = [*range(0, len(text), size), len(text)]
+            parts = [(text[max(0, a - reach) : b + reach], min(a, reach), min(a, reach) + b - a) for a, b in zip(cuts, cuts[1:])]
+            matrices, reaches = zip(*(vocabulary.transfer(*part) for part in parts))
+            edges = chunk_edges(matrices, reaches)
+            ids = [i for (t, low, high), i, j in zip(parts, edges, edges[1:]) for i in vocabulary.encode(t[low + i : high + j])]
+            assert ids == vocabulary.encode(text)
 
 
 def test_encoding_round_trip(docs, rows, empty, vocabulary):
@@ -284,7 +294,7 @@ def test_encoding_round_trip(docs, rows, empty, vocabulary):
     assert Counter((r["doc_id"], r["text"]) for r in decode_documents(encoded).collect()) == text
     by_id = {r[0]: r[1] for r in rows}
     for r in got.dropna(subset=["doc_id", "ids"]).itertuples():
-        if by_id[r.doc_id] and len(by_id[r.doc_id]) < 1000:
+        if by_id[r.doc_id]:
             assert list(r.ids) == vocabulary.encode(" " + by_id[r.doc_id])
     assert encode_documents(empty).count() == 0
 
