@@ -16,12 +16,12 @@ SPACES = " \t\n\x0b\x0c\r"
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
-#: Ratio: (definition, smallest spread that counts, whether low values are odd as well).
+#: Ratio: (definition, smallest spread that counts, whether low values are odd as well). The smallest spread matters where
+#: nearly all documents share one value, mostly 0. Repeated words have no ratio here, as a base rule judges them.
 RATIOS = {
-    "symbols_per_word": ("n_symbols / n_words", 0.03, False),
-    "chars_per_word": ("word_chars / n_words", 0.5, True),
-    "repeat_share": ("n_repeat_words / n_words", 0.1, False),
-    "dup_lines_per_word": ("n_dup_lines / n_words", 0.02, False),
+    "symbols_per_word": ("n_symbols / n_words", 0.018, False),
+    "chars_per_word": ("word_chars / n_words", 0.1, True),
+    "dup_lines_per_word": ("n_dup_lines / n_words", 0.012, False),
 }
 
 
@@ -50,12 +50,12 @@ def count_text(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[c.split()[0] for c in COUNTS.split(", ")])
 
 
-def limits(measured: DataFrame, factor: float, least_rows: int) -> DataFrame:
+def limits(measured: DataFrame, factor: float, language_rows: int) -> DataFrame:
     """Per language and source, the lowest and highest usual value of every ratio.
 
     Each group's values go into a KLL sketch, built where the rows are and merged after. A limit lies `factor` times
-    the spread of the middle half away from it. Groups under `least_rows` documents use their language's
-    sketch, merged from those of its sources.
+    the spread of the middle half away from it. Small groups say little about what is usual, so the quantiles of a group
+    are averaged with those of its language, merged from its sources' sketches, which count as `language_rows` documents.
     """
     own = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(r, F.lit(1024)).alias(r) for r in RATIOS]
@@ -64,15 +64,18 @@ def limits(measured: DataFrame, factor: float, least_rows: int) -> DataFrame:
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(r, F.lit(1024)).alias(f"all_{r}") for r in RATIOS])
     out = own.alias("o").join(whole.alias("w"), F.col("o.lang").eqNullSafe(F.col("w.lang")))
     columns = []
+    own_share = F.col("n") / (F.col("n") + language_rows)
     for r, (_, least, both) in RATIOS.items():
-        sketch = F.when(F.col("n") >= least_rows, F.col(r)).otherwise(F.col(f"all_{r}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (
+            own_share * F.kll_sketch_get_quantile_double(r, F.lit(q)) + (1 - own_share) * F.kll_sketch_get_quantile_double(f"all_{r}", F.lit(q))
+            for q in (0.25, 0.75)
+        )
         spread = F.greatest(high - low, F.lit(least)) * factor
         columns += [(high + spread).alias(f"high_{r}"), (low - spread if both else F.lit(float("-inf"))).alias(f"low_{r}")]
     return out.select("o.lang", "o.source", *columns)
 
 
-def judge_quality(docs: DataFrame, factor: float = 3.0, least_rows: int = 200) -> DataFrame:
+def judge_quality(docs: DataFrame, factor: float = 5.0, language_rows: int = 50) -> DataFrame:
     """Count words, symbols and repeats of every whole text, and keep documents that no rule finds odd.
 
     Base rules come first: fewer than 20 words, or over 30 % of the words in repeated 8-word windows, fail.
@@ -87,7 +90,7 @@ def judge_quality(docs: DataFrame, factor: float = 3.0, least_rows: int = 200) -
     measured = store_table(counted.withColumn("base_failed", failed).withColumns(
         {r: F.when(F.col("n_words") > 0, F.expr(x)).otherwise(0.0) for r, (x, _, _) in RATIOS.items()}
     ), "quality_counts")
-    limit = limits(measured.where("NOT base_failed"), factor, least_rows)
+    limit = limits(measured.where("NOT base_failed"), factor, language_rows)
     usual = F.lit(True)
     for r in RATIOS:
         usual = usual & F.col(r).between(F.col(f"low_{r}"), F.col(f"high_{r}"))

@@ -99,6 +99,20 @@ def test_quality_counts_and_limits(spark, docs, rows, empty):
     assert judge_quality(empty).count() == 0
 
 
+def test_limits_follow_the_source(spark):
+    """Tables are usual in one source and odd in the other, and so are long words."""
+    rng = random.Random(14)
+    prose = lambda n: " ".join(f"{rng.choice(ENGLISH)}{rng.randrange(99)}" for _ in range(n))
+    table = lambda n: " ".join(f"{rng.choice(ENGLISH)}{rng.randrange(99)}" + " |" * (rng.random() < 0.5) for _ in range(n))
+    terms = lambda n: " ".join(rng.choice(ENGLISH) * rng.randrange(1, 4) + str(rng.randrange(99)) for _ in range(n))
+    texts = [(prose(100), "prose") for _ in range(300)] + [(rng.choice([table, terms])(100), "manuals") for _ in range(300)]
+    texts += [(make(100), source) for source in ("prose", "manuals") for make in (table, terms)]
+    rows = [(i, t, "en", source) for i, (t, source) in enumerate(texts)]
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert [kept[i] for i in range(600, 604)] == [False, False, True, True]
+    assert sum(kept[i] for i in range(600)) >= 590
+
+
 def test_languages_are_learned_from_the_other_part(docs, rows, empty):
     got = identify_languages(docs, per_language=60).toPandas()
     assert len(got) == len(rows) and got.score.between(0, 1).all()
