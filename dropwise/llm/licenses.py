@@ -13,7 +13,24 @@ from pyspark.sql import types as T
 
 from dropwise.llm.words import folded_words
 
-#: Short notices and license texts, by SPDX identifier where there is one.
+_FSF_HEADER = (
+    "This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by the Free Software "
+    "Foundation, either version {3} of the License, or (at your option) any later version."
+)
+_FSF_TEXT = (
+    "GNU {0} Version {1} Copyright (C) {2} Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this "
+    "license document, but changing it is not allowed."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.",
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission.",
+)
+
+#: Short notices, standard file headers and the telling parts of license texts, by SPDX identifier where there is one.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -31,7 +48,37 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD", _BSD[0]),
+    ("BSD-2-Clause", " ".join(_BSD[:3])),
+    ("BSD-3-Clause", " ".join(_BSD)),
+    ("Apache-2.0", (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may "
+        "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express "
+        "or implied. See the License for the specific language governing permissions and limitations under the License."
+    )),
+    ("GPL-2.0-or-later", _FSF_HEADER.format("program", ";", "General Public License", "2")),
+    ("GPL-3.0-or-later", _FSF_HEADER.format("program", ":", "General Public License", "3")),
+    ("AGPL-3.0-or-later", _FSF_HEADER.format("program", ":", "Affero General Public License", "3")),
+    ("LGPL-2.1-or-later", _FSF_HEADER.format("library", ";", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0-or-later", _FSF_HEADER.format("library", ":", "Lesser General Public License", "3")),
+    ("GPL-2.0", _FSF_TEXT.format("GENERAL PUBLIC LICENSE", "2, June 1991", "1989, 1991")),
+    ("GPL-3.0", _FSF_TEXT.format("GENERAL PUBLIC LICENSE", "3, 29 June 2007", "2007")),
+    ("AGPL-3.0", _FSF_TEXT.format("AFFERO GENERAL PUBLIC LICENSE", "3, 19 November 2007", "2007")),
+    ("LGPL-3.0", _FSF_TEXT.format("LESSER GENERAL PUBLIC LICENSE", "3, 29 June 2007", "2007")),
+    ("MPL-2.0", (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    )),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."
+    )),
+    ("CC0-1.0", (
+        "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this software to the public "
+        "domain worldwide. This software is distributed without any warranty."
+    )),
     ("LicenseRef-AllRightsReserved", "All rights reserved."),
 )
 
@@ -76,6 +123,38 @@ def align(text: list, template: list, a: int = 0, b: int = 0) -> list[tuple[int,
     return pairs + ends
 
 
+def drawn_together(words: list, pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same matches, each moved to the equal word that is closest to the middle one, as the alignment may have taken a later notice's."""
+    text = [i for i, _ in pairs]
+    middle = len(text) // 2
+    for k in range(middle + 1, len(text)):
+        text[k] = words.index(words[text[k]], text[k - 1] + 1)
+    for k in range(middle - 1, -1, -1):
+        text[k] = next(i for i in range(text[k + 1] - 1, -1, -1) if words[i] == words[text[k]])
+    return [(i, j) for i, (_, j) in zip(text, pairs)]
+
+
+def place(words: list, template: list, low: int, high: int) -> list[tuple[int, int]]:
+    """Matching (text, template) places between `low` and `high`, without strays from other notices.
+
+    Where the text has many more words between two matches than the template, the part with fewer matches is a stray: what
+    it stood for is looked for again close to the rest.
+    """
+    slack = max(2, len(template) // 4)
+    while True:
+        low = max(0, low)
+        pairs = drawn_together(words, sorted(align(words[low:high], template, low)))
+        breaks = [k for k in range(1, len(pairs)) if pairs[k][0] - pairs[k - 1][0] > pairs[k][1] - pairs[k - 1][1] + slack]
+        if not breaks:
+            return pairs
+        part = max((pairs[a:b] for a, b in zip([0, *breaks], [*breaks, len(pairs)])), key=len)
+        (first, i), (last, j) = part[0], part[-1]
+        closer = max(low, first - i - slack), min(high, last + len(template) - j + slack)
+        if closer == (low, high):
+            return part
+        low, high = closer
+
+
 def scan(words: list, templates: list[tuple[str, list]], least: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, first word, end) of the places where a template is covered by at least `least`."""
     own = set(words)
@@ -98,7 +177,7 @@ def scan(words: list, templates: list[tuple[str, list]], least: float) -> list[t
                     continue
                 stretches.append((low, high))
         for low, high in stretches:
-            pairs = align(words[low:high], template, low)
+            pairs = place(words, template, low, high)
             if pairs and len(pairs) >= least * len(template):
                 found.append((len(pairs), name, len(pairs) / len(template), min(p[0] for p in pairs), max(p[0] for p in pairs) + 1))
     found.sort(key=lambda f: (-f[0], -f[2], f[1]))
@@ -115,7 +194,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     Words are compared without case and punctuation. Coverage is the share of a template's words that patience
     alignment finds in the text in order. Null and empty texts have no rows; repeated rows are scanned one by one.
     """
-    listed = [(name, folded_words(text)) for name, text in templates]
+    listed = [(license, folded_words(text)) for license, text in templates]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropwise.functions.joins import look_up
 from dropwise.llm.components import connected_components
 from dropwise.llm.filtering import sized
 from dropwise.llm.words import folded, mix, shingle_set, word_hashes
@@ -175,7 +176,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     sketches = store_table(texts.mapInPandas(sketch, SKETCH), "jaccard_sketches")
     same = ["size", "first", "second"]
     firsts = sketches.where("size > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("copy_of"))
-    members = store_table(sketches.select("doc_id", *same).join(firsts, same, "left").select("doc_id", F.coalesce("copy_of", "doc_id").alias("copy_of")), "jaccard_copies")
+    # A set that very many documents share would meet in one task, so those are looked up apart.
+    shingles = F.struct(*same).alias("shingles")
+    known = look_up(sketches.select("doc_id", shingles), firsts.select(shingles, "copy_of"), "shingles")
+    members = store_table(known.select("doc_id", F.coalesce("copy_of", "doc_id").alias("copy_of")), "jaccard_copies")
     copies = store_table(members.where("doc_id <> copy_of").select("doc_id").distinct(), "jaccard_later_copies")
     entries = sketches.where("size > 0 AND doc_id IS NOT NULL").select("doc_id", "buckets").join(sized(copies), "doc_id", "left_anti")
     families = store_table(_families(entries.select("doc_id", F.explode("buckets").alias("bucket")), sketches), "jaccard_families")

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from dropwise.llm.contamination import answer_words, find_contamination, lcs_length
 from dropwise.llm.language import identify_languages
-from dropwise.llm.licenses import align, find_licenses, increasing
+from dropwise.llm.licenses import TEMPLATES, align, find_licenses, increasing
 from dropwise.llm.neardup import near_duplicates
 from dropwise.llm.perplexity import judge_perplexity, kneser_ney, ngrams
 from dropwise.llm.pieces import MODEL_FILE, Vocabulary, chunk_edges, decode_documents, encode_documents
@@ -270,6 +270,24 @@ def test_license_notices(spark, docs, empty):
     assert find_licenses(docs).count() == 0 and find_licenses(empty).count() == 0
 
 
+def test_neighbouring_notices_and_edited_headers_are_found(spark):
+    rng = random.Random(15)
+    notices = [(name, text) for name, text in TEMPLATES if name != "BSD"]
+    rows, expected = [], Counter()
+    for i in range(400):
+        chosen = rng.sample(notices, rng.randrange(1, 5))
+        texts = []
+        for name, text in chosen:
+            words = text.split()
+            if len(words) > 30:  # a slightly edited copy
+                words.insert(rng.randrange(5, len(words) - 5), "hereby")
+            texts.append(" ".join(words))
+            expected[i, name] += 1
+        rows.append((i, sentence(rng, ENGLISH, rng.randrange(30)) + "\n" + rng.choice([" ", "\n", " river "]).join(texts)))
+    got = Counter((r["doc_id"], r["license"]) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == expected, ((expected - got).most_common(5), (got - expected).most_common(5))
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
