@@ -51,6 +51,18 @@ def match_rules(places: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFram
     return places.join(best, ["host", "path"], "left")
 
 
+def relative_path(url: Column, target: Column) -> Column:
+    """Path and query of a target that is relative to the url's folder or, as `?...`, to its page; `.` and `..` are resolved."""
+    path = F.when(path_of(url) == "", F.lit("/")).otherwise(path_of(url))
+    parts = F.split(F.concat(F.regexp_extract(path, r"(?s)^(.*/)", 1), F.regexp_extract(target, r"(?s)^[^?#]*", 0)), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    resolved = F.aggregate(
+        parts, F.array().cast("array<string>"), lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.array_append(done, part))
+    )
+    own = F.when(F.substring(target, 1, 1).isin("?", "#"), path).otherwise(F.array_join(resolved, "/"))
+    return F.concat(own, F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1))
+
+
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """Links a, b between the addresses of pages and the targets of their canonical links and refresh redirects."""
     url, html = F.col("url"), F.col("html")
@@ -63,7 +75,8 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     full = (
         F.when(F.col("target").startswith("//"), F.concat(scheme, "target"))
         .when(F.col("target").startswith("/"), F.concat(scheme, F.lit("//"), host_of(url), "target"))
-        .otherwise(F.col("target"))
+        .when(F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.col("target"))
+        .otherwise(F.concat(scheme, F.lit("//"), host_of(url), relative_path(url, F.col("target"))))
     )
     return found.select(address(url).alias("a"), address(full).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
 

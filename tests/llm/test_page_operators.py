@@ -6,7 +6,7 @@ import hashlib
 import pytest
 
 from dropwise.llm.components import connected_components
-from dropwise.llm.urls import judge_urls
+from dropwise.llm.urls import declared_aliases, judge_urls
 from dropwise.llm.warc import archive_pages, read_archives
 
 PAGES = "page_id long, url string, html string, rule string, digest string"
@@ -80,3 +80,13 @@ def test_archives_of_others(spark, tmp_path, small_splits):
     (tmp_path / "one.warc").write_bytes((head + body + "WARC/1.0\r\nWARC-Type: resp").encode())
     got = [(r["id"], r["type"], r["payload_bytes"], r["payload_digest"]) for r in read_archives(spark, str(tmp_path)).orderBy("at").collect()]
     assert got == [("<i>", "warcinfo", 5, digest("abcde")), ("<r>", "response", 3, digest("xyz"))]
+
+
+@pytest.mark.parametrize("url, target, full", [
+    ("http://a.com/x/y?q=1", "z.php?p=2", "a.com/x/z.php?p=2"), ("http://a.com/x/y?q=1", "?p=2", "a.com/x/y?p=2"), ("http://a.com/x/y", "../z", "a.com/z"),
+    ("http://a.com/x/y", "../../../z", "a.com/z"), ("http://a.com/x/y", "./b/../c", "a.com/x/c"), ("http://a.com", "z", "a.com/z"), ("http://a.com/x/", "/z", "a.com/z"),
+    ("http://a.com/x/y", "https://B.com/z", "b.com/z"), ("http://a.com/x/y", "mailto:me", None), ("no address", "z", None),
+])
+def test_relative_targets_are_resolved(spark, url, target, full):
+    pages = spark.createDataFrame([(url, f'<link rel="canonical" href="{target}">')], "url string, html string")
+    assert [r["b"] for r in declared_aliases(pages).collect()] == ([full] if full else [])
