@@ -77,10 +77,10 @@ def first_occurrences(frames: Iterator[pd.DataFrame], least_docs: int) -> Iterat
 
 @F.pandas_udf(BinaryType())
 def _keep_bitmap(dropped: pd.Series) -> pd.Series:
-    """Compressed bitmap with a 1 for each line to keep, up to the last dropped line."""
+    """Compressed bitmap with a 1 for each line to keep, up to the last dropped line and on to the end of that byte."""
 
     def pack(positions: np.ndarray) -> bytes:
-        keep = np.ones(positions.max() + 1, dtype=np.uint8)
+        keep = np.ones((positions.max() // 8 + 1) * 8, dtype=np.uint8)
         keep[positions] = 0
         return zlib.compress(np.packbits(keep).tobytes())
 

@@ -145,6 +145,13 @@ def test_repeated_lines_match_brute_force(spark, lined, parts):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_lines_after_the_last_repeated_one_stay(spark):
+    shared = "A line that several documents share"
+    docs = [(i, "\n".join(["first"] * before + [shared] + [f"own {i}", "", "end"] * 4)) for i, before in enumerate([0, 3, 6, 7, 8, 15])]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted((tuple(r) for r in drop_repeated_lines(table).collect()), key=str) == slow_lines(docs)
+
+
 def test_a_line_may_span_batches_and_partitions():
     """However the sorted rows are cut, the verdicts name the same lines."""
     rng = random.Random(9)
