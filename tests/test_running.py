@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dropwise.functions.ranking import bounds_below
 from dropwise.functions.running import previous_row, running_sum
 
 
@@ -61,3 +63,13 @@ def test_driver_change_markers_match_plain_lag(spark, data_root):
         }
     )
     assert _rows(got) == _rows(expect.select(*got.columns))
+
+
+@pytest.mark.parametrize("most", [1, 3, 63, 255])
+def test_bounds_below_counts_smaller_bounds(spark, most):
+    """Also with fewer bounds than there may be, repeated ones, none at all, and null values."""
+    rng = random.Random(most)
+    arrays = [sorted(rng.choices(range(most + 2), k=n)) for n in {0, 1, most // 2, most}]
+    rows = [(a, v) for a in arrays for v in [None, *range(-1, most + 3)]]
+    got = spark.createDataFrame(rows, "bounds array<int>, value int").select("bounds", "value", bounds_below("bounds", "value", most).alias("n"))
+    assert all(r.n == (0 if r.value is None else sum(b < r.value for b in r.bounds)) for r in got.collect())
