@@ -72,3 +72,11 @@ def test_manifest_reads_one_day(spark, data_root):
     one = jobs.driver_manifest(spark, base, vendor, str(day), hub, driver)
     assert sorted(r.order_number for r in one.collect()) == sorted(r.order_number for r in expected if r.hub == hub and r.new_driver_id == driver)
     assert "PartitionFilters: [isnotnull(order_placed_date" in got._jdf.queryExecution().toString()
+
+
+def test_driver_plans_carry_late_lines_and_few_columns(spark, sf0001):
+    """The plan is that of the whole allocation, but stored stages hold neither on-time lines nor columns that it doesn't need."""
+    with intermediate_tables(spark) as keep:
+        whole, lean = DeliveryFlow(spark, sf0001, keep=keep), DeliveryFlow(spark, sf0001, keep=keep, late_only=True, plan_only=True)
+        assert sorted(map(str, lean.handoff.collect())) == sorted(map(str, whole.handoff.collect())) != []
+        assert lean.split_reused.where("NOT is_late").isEmpty() and "awb_number" not in lean.split_reused.columns
