@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,8 @@ from dropwise.plans.storage import store_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 1 << 15
-CACHE_WORDS = 30_000
+#: Pairs of pieces whose merging a worker remembers.
+KNOWN_PAIRS = 300_000
 #: Chunks that a task turns into ids at once.
 CHUNKS_AT_ONCE = 32
 SPACE = "▁"
@@ -45,61 +45,51 @@ class Vocabulary:
         if model.trainer_spec.model_type != TrainerSpec.BPE:
             raise ValueError("this vocabulary doesn't merge by rank")
         kinds = ModelProto.SentencePiece
-        self.texts: list[str | int | None] = []
+        self.texts: list[bytes] = []
         self.pieces: dict[str, int] = {}
         self.bytes = [0] * 256
         for i, piece in enumerate(model.pieces):
             if piece.type == kinds.BYTE:
                 self.bytes[int(piece.piece[1:-1], 16)] = i
-                self.texts.append(int(piece.piece[1:-1], 16))
+                self.texts.append(bytes([int(piece.piece[1:-1], 16)]))
             elif piece.type in (kinds.NORMAL, kinds.USER_DEFINED):
-                self.texts.append(piece.piece.replace(SPACE, " "))
-                self.pieces[self.texts[-1]] = i
+                text = piece.piece.replace(SPACE, " ")
+                self.texts.append(text.encode())
+                self.pieces[text] = i
             else:
-                self.texts.append(None)
+                self.texts.append(b"")
         #: The model as it is, but for the space that it puts first: `encode` gets texts that have it.
         model.normalizer_spec.CopyFrom(NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=True))
-        self.words = SentencePieceProcessor(model_proto=model.SerializeToString())
+        self.model = SentencePieceProcessor(model_proto=model.SerializeToString())
         self.longest = max(map(len, self.pieces))
         texts = list(self.pieces)
         #: Pieces that merging arrives at; the others never appear.
-        self.used = {t for t, ids in zip(texts, self.words.encode(texts, num_threads=1), strict=True) if ids == [self.pieces[t]]}
+        self.used = {t for t, ids in zip(texts, self.model.encode(texts, num_threads=1), strict=True) if ids == [self.pieces[t]]}
         self.beginnings = {p[:k] for p in self.pieces for k in range(1, len(p) + 1)}
         if any(len(SEGMENT.findall(p)) > 1 for p in self.pieces):
             raise ValueError("a piece of this vocabulary spans two words")
-        self.cache: dict[str, tuple[int, ...]] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
 
-    def _segment(self, word: str) -> list[int]:
-        """Ids of a word with characters that mean something else to the model: these are written as bytes."""
+    def encode(self, text: str) -> list[int]:
+        """The model's piece ids of a text that begins with the space it would put first.
+
+        Characters that mean something else to the model are written as bytes.
+        """
+        if SPACE not in text and "\0" not in text:
+            return self.model.encode(text)
         out = []
-        for part in re.split(f"([{SPACE}\0])", word):
-            out += [self.bytes[x] for x in part.encode()] if part in (SPACE, "\0") else self.words.encode(part)
+        for part in re.split(f"([{SPACE}\0])", text):
+            out += [self.bytes[x] for x in part.encode()] if part in (SPACE, "\0") else self.model.encode(part)
         return out
 
-    def encode(self, text: str) -> list[int]:
-        """The model's piece ids of a text that begins with the space it would put first. Words are encoded once and kept."""
-        words, cache = SEGMENT.findall(text), self.cache
-        new = [w for w in set(words) if w not in cache]
-        if len(cache) + len(new) > CACHE_WORDS:
-            cache.clear()
-            new = list(set(words))
-        plain = [w for w in new if SPACE not in w and "\0" not in w]
-        cache.update(zip(plain, self.words.encode(plain, num_threads=1), strict=True))
-        cache.update((w, self._segment(w)) for w in new if w not in cache)
-        return list(chain.from_iterable(map(cache.__getitem__, words)))
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """As `encode`, for many texts. The model reads whole texts in one call, as calls for single words cost more than merging."""
+        marked = [SPACE in t or "\0" in t for t in texts]
+        found = self.model.encode_as_numpy(["" if m else t for t, m in zip(texts, marked)], num_threads=1)
+        return [np.array(self.encode(t), dtype=np.int32) if m else ids for t, m, ids in zip(texts, marked, found, strict=True)]
 
     def decode(self, ids: list[int]) -> str:
-        parts, raw = [], bytearray()
-        for piece in map(self.texts.__getitem__, ids):
-            if piece.__class__ is int:
-                raw.append(piece)
-                continue
-            if raw:
-                parts.append(raw.decode("utf-8", "replace"))
-                raw = bytearray()
-            parts.append(piece or "")
-        return "".join(parts) + raw.decode("utf-8", "replace")
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
 
     def ends(self, text: str, start: int) -> Iterator[int]:
         """Where pieces that start there may end; a character without a piece stands for its bytes."""
@@ -122,9 +112,9 @@ class Vocabulary:
             return True
         found = self.neighbours.get((left, right))
         if found is None:
-            if len(self.neighbours) > 10 * CACHE_WORDS:
+            if len(self.neighbours) > KNOWN_PAIRS:
                 self.neighbours.clear()
-            found = self.neighbours[left, right] = self.words.encode(left + right) == [self.pieces[left], self.pieces[right]]
+            found = self.neighbours[left, right] = self.model.encode(left + right) == [self.pieces[left], self.pieces[right]]
         return found
 
     def walk(self, text: str, sources: list[tuple[int, int]], until: int) -> dict[tuple[int, int], int]:
@@ -190,7 +180,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
     """Encode every whole text as the piece ids that a SentencePiece model gives it.
 
     `model_file` defaults to a file of the folder that the environment variable TOKENIZER_DIR names. The driver reads it
-        and broadcasts its pieces, a few MB: a worker process keeps one copy, with its word cache, while its tasks use it. Texts
+    and broadcasts its pieces, a few MB: a worker process keeps one copy while its tasks use it. Texts
     longer than `chunk` characters are cut and take part in the scan, which gives them the same ids as in one piece. A space
     is put before the text, as the model does. Unlike the model, this writes the character "▁" as bytes, to tell it from a space.
 
@@ -207,12 +197,11 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                ids, same = [], []
-                for t in part["text"]:
-                    found = own.encode(" " + t) if t else []
-                    ids.append(None if t is None else np.array(found, dtype=np.int32))
-                    same.append(not t or own.decode(found)[1:] == t)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_pieces": [0 if i is None else len(i) for i in ids], "ids": ids, "same_text": same})
+                texts = [" " + t if t else "" for t in part["text"]]
+                found = own.encode_all(texts)
+                same = [own.decode(i.tolist()) == t for t, i in zip(texts, found)]
+                ids = [None if t is None else i for t, i in zip(part["text"], found)]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_pieces": list(map(len, found)), "ids": ids, "same_text": same})
 
     result = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_pieces long, ids array<int>, same_text boolean").fields])
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
@@ -251,12 +240,10 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, chunk: int
         for batch in batches:
             for at in range(0, len(batch), CHUNKS_AT_ONCE):
                 b = batch.iloc[at : at + CHUNKS_AT_ONCE]
-                ids, same = [], []
-                for t, low, high, i, j in zip(*(b[c] for c in ("part", "low", "high", "enter", "leave")), strict=True):
-                    text = t[low + i : high + j]
-                    found = own.encode(text)
-                    ids.append(np.array(found, dtype=np.int32))
-                    same.append(own.decode(found) == text)
+                edges = zip(*(b[c] for c in ("part", "low", "high", "enter", "leave")), strict=True)
+                texts = [t[low + i : high + j] for t, low, high, i, j in edges]
+                ids = own.encode_all(texts)
+                same = [own.decode(i.tolist()) == t for t, i in zip(texts, ids)]
                 yield b[["doc_id", "row", "k"]].assign(ids=ids, same=same)
 
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("row long, k int, ids array<int>, same boolean").fields])

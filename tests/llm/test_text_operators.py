@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -306,6 +307,25 @@ def test_ids_are_those_of_the_model(vocabulary):
         assert vocabulary.encode(" " + text) == model.encode(text)
 
 
+def test_many_texts_get_the_ids_of_single_ones(vocabulary):
+    texts = ["", *made_up_texts(50), " a▁b \0", "▁", *(" " + t for t in made_up_texts(50))]
+    assert [ids.tolist() for ids in vocabulary.encode_all(texts)] == [vocabulary.encode(t) for t in texts]
+    assert vocabulary.encode_all([]) == []
+
+
+def test_rare_words_cost_no_more_than_merging(vocabulary):
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("etaoin", k=6)) for _ in range(400)) for _ in range(300)]
+
+    def seconds(encode):
+        start = time.process_time()
+        encode()
+        return time.process_time() - start
+
+    merging = min(seconds(lambda: [vocabulary.model.encode(" " + t) for t in texts]) for _ in range(3))
+    assert min(seconds(lambda: vocabulary.encode_all([" " + t for t in texts])) for _ in range(3)) < 1.5 * merging
+
+
 def test_chunks_get_the_ids_of_the_whole_text(vocabulary):
     reach = vocabulary.longest
     for text in made_up_texts(200):
