cost_per_order_summary: shared stages are computed once and stored

Symptom: the summary shuffled many times what it reads, and its plan outgrew the driver's memory.
Evidence: the plan held six copies of the chain from feed to priced lines. Over 3.9 million feed rows it wrote 733 MB of shuffle and read 1,617 MB.
Fix: the job runs as other cost reports do: current lines and late lines are stored with the columns needed, later steps read them, and they are removed at the end.
Effect: at 1 GB of input CPU 1696 -> 1685 s, shuffle 5.81 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.85 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 769 -> 555 MB; at 6 GB of input CPU 12315 -> 8012 s, shuffle 44.78 -> 33.73 GB, spill 0.62 -> 0.69 GB, read 6.05 -> 11.49 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 1311 -> 1277 MB; with hot keys, at 1 GB of input CPU 2330 -> 1334 s, shuffle 5.93 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.83 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 768 -> 554 MB.

@@ -313,7 +313,7 @@ def daily_driver_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cost_per_order_summary(spark: SparkSession, base: str) -> DataFrame:
-    return reports.cost_per_order_summary(DeliveryFlow(spark, base, reuse=False).vendor_allocation)
+    return _stored(spark, base, "cost_per_order_summary", lambda flow: reports.cost_per_order_summary(flow.vendor_allocation), **LATE_PLAN)
 
 
 def daily_cost_savings(spark: SparkSession, base: str) -> DataFrame:
