@@ -113,6 +113,35 @@ def test_stream_hub_daily_delays(spark, sf0001, tmp_path):
     assert _rows(got.select("hub", "out_for_delivery_date", "lines", "late_lines")) == _rows(expect)
 
 
+def test_hub_daily_delays_read_a_batch_once(spark, sf0001, tmp_path):
+    """Made-up corrections and gaps: repeated rows, lines that move to another hub, lose their hub, day or delay, or get them back."""
+    raw = read_table(spark, sf0001, "shipments")
+    row = F.pmod(F.crc32("awb_number"), F.lit(12))
+    gaps = {c: F.when(row != k, F.col(c)) for k, c in enumerate(("hub", "out_for_delivery_date", "delay"))}
+    later = {"recorded_at": F.expr("recorded_at + INTERVAL 900 DAYS"), "delay": F.when(row != 3, 0), "hub": F.when(row != 4, F.lit("H"))}
+    older = {"recorded_at": F.expr("recorded_at - INTERVAL 900 DAYS")}
+    parts = [raw.withColumns(gaps), raw.where(row < 6).withColumns(later), raw.where(row > 4).withColumns(older), raw.where("false")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for r in rows:
+            read.add(r.num_rows)
+            yield r
+
+    handle = feed_stream._hub_day_handler(spark, str(tmp_path))
+    for k, part in enumerate(parts):
+        part = part.unionByName(part.where(row == 5))
+        handle(part.mapInArrow(counted, raw.schema), k)
+        parts[k] = part
+    assert read.value == sum(part.count() for part in parts)
+    handle(parts[1], 1)  # a batch that runs again counts once
+    cur = feed.current_lines(parts[0].unionByName(parts[1]).unionByName(parts[2])).where("delay IS NOT NULL")
+    expect = cur.groupBy("hub", "out_for_delivery_date").agg(F.count("*").alias("lines"), F.count_if(F.col("delay") > 0).alias("late_lines"))
+    got = feed_stream.read_hub_daily_delays(spark, str(tmp_path))
+    assert got.schema.simpleString() == "struct<hub:string,out_for_delivery_date:date,lines:bigint,late_lines:bigint>"
+    assert _rows(got) == _rows(expect) != []
+
+
 def test_stream_vendor_reallocation(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "shipments")
     landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
